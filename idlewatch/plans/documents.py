@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.operators import summaries, timeouts
+from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import (
     LIVE_BATCH_MS,
     LIVE_TIMEOUT_MS,
@@ -21,6 +22,18 @@ from idlewatch.plans.common import (
 
 LIVE = timeouts.Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 
+_DOC_EVENTS = f"SELECT id, ms, ms // 10000 AS b FROM ({sql.DOCUMENT_WORDS})"
+
+# DuckDB statements of what the jobs return, used to cross-check them.
+DOCUMENT_WORD_EVENTS_SQL = (
+    "SELECT doc_id, line, position, id AS sessionId, make_timestamp(ms * 1000) AS timestamp "
+    f"FROM ({sql.DOCUMENT_WORDS})"
+)
+DOCUMENT_WORD_TOTALS_SQL = (
+    f"SELECT id, numEvents, startMs, durationMs FROM ({sql.summary_sql(_DOC_EVENTS)})"
+)
+DOCUMENT_WORD_SESSIONS_SQL = sql.table_sql(_DOC_EVENTS, LIVE.batches)
+
 
 def document_word_events(spark: SparkSession, folder: str) -> DataFrame:
     """One event per word occurrence: ``doc_id, line, position, sessionId, timestamp``."""

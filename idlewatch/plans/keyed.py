@@ -9,11 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.operators import gaps, quantiles, summaries, timeouts
+from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import LIVE_BATCH_MS, LIVE_TIMEOUT_MS, keyed_events, write_table
 
 LIVE = timeouts.Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 GAP_MS = 180_000
 
+# DuckDB statements of what the jobs return, used to cross-check them.
+KEY_SUMMARY_SQL = sql.summary_sql(sql.KEYED)
+GAP_SESSIONS_SQL = sql.gap_sql(sql.KEYED, GAP_MS)
+BATCH_KEY_SUMMARY_SQL = (
+    f"WITH e AS ({sql.KEYED_CLOCKED}) SELECT b AS batchId, id, CAST(count(*) AS INTEGER) AS numEvents, "
+    "min(ms) AS minMs, max(ms) AS maxMs FROM e GROUP BY b, id"
+)
+SESSION_CHANGELOG_SQL = sql.changelog_sql(sql.KEYED_CLOCKED, LIVE.batches)
+EVENT_SESSION_TABLE_SQL = sql.table_sql(sql.KEYED_CLOCKED, LIVE.batches)
+TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.KEYED_CLOCKED, LIVE.batches)
+KEY_SESSION_STATS_SQL = sql.stats_sql(sql.KEYED_CLOCKED, LIVE.batches)
+EVENT_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.KEYED_CLOCKED, LIVE.batches)
+
 
 def _summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.batch_summaries(keyed_events(spark, folder, clock=True, batch_ms=LIVE.batch_ms))

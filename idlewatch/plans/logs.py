@@ -14,6 +14,41 @@ from idlewatch.sources.tables import read_table
 # the middle of a week of 10 s batches.
 AS_OF_BATCH = 30_239
 
+# DuckDB statements of what the jobs return, used to cross-check them.
+_LATEST = (
+    "SELECT id, durationMs, numEvents, expired FROM session_log {where} "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY batchId DESC) = 1"
+)
+LATEST_PER_KEY_SQL = _LATEST.format(where="")
+SESSION_TABLE_AS_OF_SQL = _LATEST.format(where=f"WHERE batchId <= {AS_OF_BATCH}")
+DEDUP_SESSION_LOG_SQL = "SELECT DISTINCT batchId, id, durationMs, numEvents, expired FROM session_log"
+CLOSED_SESSIONS_SQL = (
+    "SELECT DISTINCT batchId, id, durationMs, numEvents FROM session_log WHERE expired"
+)
+OPEN_SESSIONS_SQL = (
+    "SELECT id, lastBatch, durationMs, numEvents FROM ("
+    "SELECT id, batchId AS lastBatch, durationMs, numEvents, expired FROM session_log "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY batchId DESC) = 1) WHERE NOT expired"
+)
+SESSION_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT batchId, id, expired FROM session_log),
+m AS (SELECT batchId, expired,
+             NOT expired AND coalesce(lag(expired) OVER (PARTITION BY id ORDER BY batchId), true)
+               AS opens FROM d),
+per AS (SELECT batchId, CAST(count(*) FILTER (WHERE opens) AS BIGINT) AS opened,
+               CAST(count(*) FILTER (WHERE NOT expired AND NOT opens) AS BIGINT) AS extended,
+               CAST(count(*) FILTER (WHERE expired) AS BIGINT) AS expired
+        FROM m GROUP BY batchId)
+SELECT batchId, opened, extended, expired,
+       CAST(sum(opened - expired) OVER (ORDER BY batchId) AS BIGINT) AS open FROM per
+"""
+MERGE_LOG_INTO_SNAPSHOT_SQL = f"""
+WITH l AS ({LATEST_PER_KEY_SQL})
+SELECT id, durationMs, numEvents, expired FROM session_snapshot
+WHERE id NOT IN (SELECT id FROM l)
+UNION ALL SELECT * FROM l
+"""
+
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "session_log"), schemas.SESSION_LOG)

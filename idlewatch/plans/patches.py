@@ -10,6 +10,24 @@ from idlewatch.plans.common import write_table
 from idlewatch.runtime import fresh_dir, table_path
 from idlewatch.sources.tables import read_table
 
+# DuckDB statements of what the jobs return, used to cross-check them.
+_WINNERS = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM session_patches),
+w AS (SELECT id, durationMs, numEvents, expired FROM p WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+      UNION ALL SELECT id, durationMs, numEvents, expired FROM p WHERE id IS NULL)
+"""
+UPSERT_INTO_EMPTY_SQL = _WINNERS + "SELECT * FROM w"
+UPSERT_PATCHES_SQL = _WINNERS + """
+SELECT id, durationMs, numEvents, expired FROM session_snapshot
+WHERE id NOT IN (SELECT id FROM w WHERE id IS NOT NULL)
+UNION ALL SELECT * FROM w
+"""
+REPEATED_PATCH_IDS_SQL = """
+SELECT id, count(DISTINCT seq) AS patches, min(seq) AS firstSeq, max(seq) AS lastSeq
+FROM session_patches WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT seq) >= 2
+"""
+
 
 def _patches(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "session_patches"), schemas.SESSION_PATCHES)

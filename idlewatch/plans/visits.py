@@ -9,10 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.operators import gaps, summaries, timeouts
+from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import VISIT_BATCH_MS, VISIT_GAP_MS, VISIT_TIMEOUT_MS, visit_events
 
 HOURLY = timeouts.Timeout(VISIT_BATCH_MS, VISIT_TIMEOUT_MS)
 
+# DuckDB statements of what the jobs return, used to cross-check them.
+VISIT_SESSIONS_SQL = sql.gap_sql(sql.VISITS, VISIT_GAP_MS)
+VISIT_SUMMARY_SQL = sql.summary_sql(sql.VISITS)
+VISIT_CHANGELOG_SQL = sql.changelog_sql(sql.VISITS, HOURLY.batches)
+VISIT_SESSION_TABLE_SQL = sql.table_sql(sql.VISITS, HOURLY.batches)
+VISIT_ACTIVITY_SQL = sql.activity_sql(sql.VISITS, HOURLY.batches)
+
 
 def _summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.batch_summaries(visit_events(spark, folder, HOURLY.batch_ms))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch import schemas
 from idlewatch.operators import gaps, summaries, timeouts
+from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import (
     LIVE_BATCH_MS,
     LIVE_TIMEOUT_MS,
@@ -27,6 +28,26 @@ from idlewatch.sources.tables import read_table
 LIVE = timeouts.Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 GAP_MS = 180_000
 
+# DuckDB statements of what the jobs return, used to cross-check them.
+READ_LINE_FEED_SQL = (
+    'SELECT line_id, feed, value AS line, "timestamp" FROM line_feed '
+    'WHERE value IS NOT NULL AND "timestamp" IS NOT NULL'
+)
+LINE_EVENTS_SQL = (
+    "SELECT line_id, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS position, "
+    'unnest(w) AS sessionId, "timestamp" FROM ('
+    f'SELECT line_id, {sql.words("value")} AS w, "timestamp" FROM line_feed '
+    'WHERE value IS NOT NULL AND "timestamp" IS NOT NULL)'
+)
+WORD_TOTALS_SQL = (
+    f"SELECT id, numEvents, startMs, durationMs FROM ({sql.summary_sql(sql.WORDS)})"
+)
+WORD_GAP_SESSIONS_SQL = sql.gap_sql(sql.WORDS, GAP_MS)
+WORD_CHANGELOG_BACKFILL_SQL = sql.changelog_sql(sql.WORDS, LIVE.batches)
+WORD_SESSION_BACKFILL_SQL = sql.table_sql(sql.WORDS, LIVE.batches)
+WORD_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.WORDS, LIVE.batches)
+WORD_TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.WORDS, LIVE.batches)
+
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
