@@ -37,15 +37,12 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keyed_events(
-    spark: SparkSession, folder: str, clock: bool = True, batch_ms: int = LIVE_BATCH_MS
-) -> DataFrame:
-    """Keyed events as ``id, ms`` (and ``batchId`` from arrival when ``clock``).
+def keyed_rows(raw: DataFrame, clock: bool = True, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
+    """Clean keyed events (batch or stream) into ``id, ms`` (and ``batchId`` when ``clock``).
 
     Rows with a null key or event time, and with ``clock`` a null arrival,
-    are dropped; copies and redeliveries count.
+    are dropped; copies and redeliveries count. The arrival time is the clock.
     """
-    raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
     keep = F.col("sessionId").isNotNull() & F.col("timestamp").isNotNull()
     cols = [F.col("sessionId").alias("id"), epoch_ms("timestamp").alias("ms")]
     if clock:
@@ -54,22 +51,33 @@ def keyed_events(
     return raw.where(keep).select(*cols)
 
 
+def keyed_events(
+    spark: SparkSession, folder: str, clock: bool = True, batch_ms: int = LIVE_BATCH_MS
+) -> DataFrame:
+    """The ``key_events`` table of ``folder`` as :func:`keyed_rows`."""
+    raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
+    return keyed_rows(raw, clock, batch_ms)
+
+
 def ntz_epoch_ms(col: str) -> Column:
     """Epoch ms of a zone-less timestamp read as UTC, independent of the session zone."""
     return F.timestamp_diff("MILLISECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), F.col(col))
 
 
-def visit_events(spark: SparkSession, folder: str, batch_ms: int = VISIT_BATCH_MS) -> DataFrame:
-    """Shared user events as ``id, ms, batchId``; the event time is the clock."""
-    raw = read_table(spark, table_path(folder, "events"), SHARED_EVENTS)
-    ms = ntz_epoch_ms("ts")
+def visit_rows(raw: DataFrame, batch_ms: int = VISIT_BATCH_MS) -> DataFrame:
+    """Shared user events (batch or stream) as ``id, ms, batchId``; event time is the clock."""
     return (
         raw.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-        .select(F.col("user_id").cast("string").alias("id"), ms.alias("ms"))
+        .select(F.col("user_id").cast("string").alias("id"), ntz_epoch_ms("ts").alias("ms"))
         .withColumn("batchId", batch_of("ms", batch_ms))
     )
 
 
+def visit_events(spark: SparkSession, folder: str, batch_ms: int = VISIT_BATCH_MS) -> DataFrame:
+    """The shared ``events`` table of ``folder`` as :func:`visit_rows`."""
+    return visit_rows(read_table(spark, table_path(folder, "events"), SHARED_EVENTS), batch_ms)
+
+
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Lines with a value and a timestamp: ``line_id, feed, line, timestamp``."""
     return raw.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull()).select(
@@ -91,15 +99,20 @@ def line_words(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_occurrences(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
-    """Word occurrences of the line feed as ``id, ms, batchId``; line time is the clock."""
-    raw = read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
+def word_rows(raw: DataFrame, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
+    """Word occurrences of raw lines (batch or stream) as ``id, ms, batchId``."""
     lines = valid_lines(raw)
     return lines.select(
         F.explode(split_words("line")).alias("id"), epoch_ms("timestamp").alias("ms")
     ).withColumn("batchId", batch_of("ms", batch_ms))
 
 
+def word_occurrences(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
+    """Word occurrences of the ``line_feed`` table; line time is the clock."""
+    raw = read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
+    return word_rows(raw, batch_ms)
+
+
 def document_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words of the shared documents: ``doc_id, line, position, sessionId, ms``."""
     docs = read_table(spark, table_path(folder, "documents"), DOCUMENTS)
