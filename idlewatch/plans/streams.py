@@ -205,7 +205,26 @@ def live_word_session_stream(
         .start()
     )
     try:
-        query.processAllAvailable()
+        wait_until_caught_up(query)
     finally:
         query.stop()
     return session_table.read()
+
+
+def wait_until_caught_up(query, poll_seconds: float = 1.0) -> None:
+    """Block until a running query has processed every offset its sources offered.
+
+    With processing-time timers the query keeps running batches without new
+    data, so ``processAllAvailable`` would never see an idle query; this
+    checks the sources' offsets in the latest progress instead.
+    """
+    import time
+
+    while query.isActive:
+        progress = query.lastProgress
+        if progress and progress["sources"] and not query.status["isDataAvailable"]:
+            if all(s["endOffset"] == s["latestOffset"] for s in progress["sources"]):
+                return
+        time.sleep(poll_seconds)
+    if query.exception() is not None:
+        raise query.exception()

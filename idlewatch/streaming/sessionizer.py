@@ -57,7 +57,9 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
     """Build the per-key state function for ``applyInPandasWithState``."""
     k = timeout.batches
     width = timeout.batch_ms
+    timeout_ms = timeout.timeout_ms
     int_max = _INT_MAX
+    columns = ["batchId", "id", "durationMs", "numEvents", "expired"]
 
     # Everything the function calls is defined in this closure, so it is
     # shipped to executors by value and needs no installed package there.
@@ -79,23 +81,21 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
         if state.hasTimedOut:
             n, start, end, last = state.get
             state.remove()
-            yield pd.DataFrame([_update_row(last + k, ident, n, start, end, True)])
+            yield pd.DataFrame([_update_row(last + k, ident, n, start, end, True)], columns=columns)
             return
         parts: dict[int, list[int]] = {}
         for pdf in chunks:
-            if pdf.empty:
-                continue
-            per = pdf.groupby("batchId", sort=False).agg(
-                n=("n", "sum"), lo=("lo", "min"), hi=("hi", "max")
+            cols = zip(
+                pdf["batchId"].tolist(), pdf["n"].tolist(), pdf["lo"].tolist(), pdf["hi"].tolist()
             )
-            for b, pn, plo, phi in per.itertuples():
-                cur = parts.get(int(b))
+            for b, pn, plo, phi in cols:
+                cur = parts.get(b)
                 if cur is None:
-                    parts[int(b)] = [int(pn), int(plo), int(phi)]
+                    parts[b] = [pn, plo, phi]
                 else:
-                    cur[0] += int(pn)
-                    cur[1] = min(cur[1], int(plo))
-                    cur[2] = max(cur[2], int(phi))
+                    cur[0] += pn
+                    cur[1] = min(cur[1], plo)
+                    cur[2] = max(cur[2], phi)
         session = list(state.get) if state.exists else None
         rows = []
         for b in sorted(parts):
@@ -116,11 +116,11 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
             return
         state.update(tuple(session))
         if live:
-            state.setTimeoutDuration(timeout.timeout_ms)
+            state.setTimeoutDuration(timeout_ms)
         else:
             fire_after = (session[3] + k) * width - delay_ms - 1
             state.setTimeoutTimestamp(max(fire_after, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame(rows)
+        yield pd.DataFrame(rows, columns=columns)
 
     return step
 
