@@ -10,6 +10,8 @@ below the shared checkpoint folder unless given.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -215,16 +217,14 @@ def wait_until_caught_up(query, poll_seconds: float = 1.0) -> None:
     """Block until a running query has processed every offset its sources offered.
 
     With processing-time timers the query keeps running batches without new
-    data, so ``processAllAvailable`` would never see an idle query; this
-    checks the sources' offsets in the latest progress instead.
+    data, so ``processAllAvailable`` would never see an idle query; instead
+    this waits for a progress report that read no rows while the sources
+    offered nothing new.
     """
-    import time
-
     while query.isActive:
         progress = query.lastProgress
-        if progress and progress["sources"] and not query.status["isDataAvailable"]:
-            if all(s["endOffset"] == s["latestOffset"] for s in progress["sources"]):
-                return
+        if progress and progress["numInputRows"] == 0 and not query.status["isDataAvailable"]:
+            return
         time.sleep(poll_seconds)
     if query.exception() is not None:
         raise query.exception()
