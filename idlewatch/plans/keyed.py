@@ -27,6 +27,10 @@ EVENT_SESSION_TABLE_SQL = sql.table_sql(sql.KEYED_CLOCKED, LIVE.batches)
 TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.KEYED_CLOCKED, LIVE.batches)
 KEY_SESSION_STATS_SQL = sql.stats_sql(sql.KEYED_CLOCKED, LIVE.batches)
 EVENT_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.KEYED_CLOCKED, LIVE.batches)
+STREAM_CLOSED_SESSIONS_SQL = (
+    "SELECT expiryBatch AS batchId, id, durationMs, numEvents "
+    f"FROM ({TIMEOUT_SESSIONS_SQL}) WHERE expiryBatch IS NOT NULL"
+)
 
 
 def _summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ VISIT_SUMMARY_SQL = sql.summary_sql(sql.VISITS)
 VISIT_CHANGELOG_SQL = sql.changelog_sql(sql.VISITS, HOURLY.batches)
 VISIT_SESSION_TABLE_SQL = sql.table_sql(sql.VISITS, HOURLY.batches)
 VISIT_ACTIVITY_SQL = sql.activity_sql(sql.VISITS, HOURLY.batches)
+# Streamed gap sessions: those the final watermark (last time minus 10 s) has passed.
+VISIT_GAP_SESSIONS_STREAM_SQL = (
+    f"SELECT * FROM ({VISIT_SESSIONS_SQL}) "
+    f"WHERE startMs + durationMs + {VISIT_GAP_MS} <= (SELECT max(ms) - 10000 FROM ({sql.VISITS}))"
+)
 
 
 def _summaries(spark: SparkSession, folder: str) -> DataFrame:
