@@ -16,7 +16,8 @@ values; a session that sees no data for ``K`` batches emits a final row with
   keys with data to the function before it fires timers. A replay of stored
   data is therefore deterministic and equals the batch backfill.
 * Live mode uses a processing-time timer of the timeout duration, as a live
-  job against a wall clock does.
+  job against a wall clock does, and folds all rows of a key in one
+  micro-batch together.
 
 The watermark is declared on the batch clock with the given delay. Rows are
 delivered in clock order, so the watermark never drops one.
@@ -96,6 +97,15 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
                     cur[0] += pn
                     cur[1] = min(cur[1], plo)
                     cur[2] = max(cur[2], phi)
+        if live and parts:
+            # A live micro-batch is one batch: all its rows of the key count together.
+            values = list(parts.values())
+            merged = [
+                sum(p[0] for p in values),
+                min(p[1] for p in values),
+                max(p[2] for p in values),
+            ]
+            parts = {max(parts): merged}
         session = list(state.get) if state.exists else None
         rows = []
         for b in sorted(parts):

@@ -103,3 +103,28 @@ def test_session_table_ignores_a_reapplied_batch(spark):
     assert _collect(reopened.read()) == before
     reset = SessionTable(spark, root).create(reset=True)
     assert reset.read().count() == 0
+
+
+def test_streamed_gap_sessions_are_the_sessions_the_watermark_passed(spark):
+    from idlewatch.plans import keyed, streams
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    streamed = streams.stream_gap_sessions(spark, folder)
+    events = keyed_rows(read_table(spark, f"{folder}/key_events.parquet", schemas.KEY_EVENTS), clock=False)
+    watermark = events.agg(F.max("ms")).first()[0] - 10_000
+    sessions = keyed.gap_sessions(spark, folder)
+    passed = sessions.where(F.col("startMs") + F.col("durationMs") + 180_000 <= watermark)
+    assert _collect(streamed.select(*passed.columns)) == _collect(passed)
+
+
+def test_live_run_leaves_every_word_with_its_totals(spark):
+    from idlewatch.plans import streams, words
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    table = streams.live_word_session_stream(spark, folder, trigger="1 second")
+    totals = words.word_totals(spark, folder)
+    assert table.where("expired").count() == 0
+    got = _collect(table.select("id", "numEvents", "durationMs"))
+    assert got == _collect(totals.select("id", "numEvents", "durationMs"))
