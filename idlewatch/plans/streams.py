@@ -41,6 +41,8 @@ LIVE = Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 HOURLY = Timeout(VISIT_BATCH_MS, VISIT_TIMEOUT_MS)
 WATERMARK_MS = 10_000
 GAP_MS = 180_000
+# Publish a compacted snapshot of a streamed session table every hour of 10 s batches.
+COMPACT_EVERY = 360
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
@@ -82,7 +84,7 @@ def _updates_to_folder(spark: SparkSession, events: DataFrame, timeout: Timeout,
 def _updates_to_table(
     spark: SparkSession, events: DataFrame, timeout: Timeout, root: str, reset: bool
 ) -> DataFrame:
-    table = SessionTable(spark, root).create(reset)
+    table = SessionTable(spark, root, COMPACT_EVERY).create(reset)
     updates = sessionize_stream(events, timeout, WATERMARK_MS)
     writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert_batch)
     run_to_end(writer, table.checkpoint)
@@ -139,7 +141,7 @@ def visit_session_stream(
 
 def stream_upsert_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stream the change log and upsert every batch into the session table."""
-    session_table = SessionTable(spark, table or fresh_dir(spark, "log_table")).create()
+    session_table = SessionTable(spark, table or fresh_dir(spark, "log_table"), COMPACT_EVERY).create()
     log = stream_table(spark, folder, schemas.SESSION_LOG, "session_log.parquet")
     writer = log.writeStream.outputMode("append").foreachBatch(session_table.upsert_batch)
     run_to_end(writer, session_table.checkpoint)
@@ -197,7 +199,9 @@ def live_word_session_stream(
     processed, then stops; sessions that have not yet been silent for the
     timeout stay open in the returned table.
     """
-    session_table = SessionTable(spark, table or fresh_dir(spark, "live_word_table")).create()
+    session_table = SessionTable(
+        spark, table or fresh_dir(spark, "live_word_table"), COMPACT_EVERY
+    ).create()
     updates = sessionize_stream(word_stream(spark, folder), LIVE, WATERMARK_MS, live=True)
     query = (
         updates.writeStream.outputMode("update")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from idlewatch.operators.upsert import latest_per_key
+from idlewatch.operators.upsert import latest_per_key, upsert
 from idlewatch.schemas import SESSION_LOG, SESSION_TABLE, TABLE_COLUMNS
 
 
@@ -59,17 +59,23 @@ class SessionTable:
 
     Layout below ``root``: ``generations`` (append-only text rows with the
     generation numbers), and per generation ``g=<n>/log`` (the update batches,
-    see :func:`write_epoch`) and ``g=<n>/checkpoint`` (the stream's
+    see :func:`write_epoch`), ``g=<n>/snapshot/upto=<e>`` (compacted copies of
+    the table as of epoch ``e``) and ``g=<n>/checkpoint`` (the stream's
     checkpoint). A reset starts a new generation with an empty table and a new
-    checkpoint; earlier generations stay untouched. Reading the table takes,
-    per key, the update with the largest ``(epoch, batchId)``: exactly what
+    checkpoint; earlier generations stay untouched.
+
+    Reading takes the newest snapshot and, per key, the update with the
+    largest ``(epoch, batchId)`` among the epochs after it: exactly what
     merging every batch in order into an empty table leaves (matched rows
-    replaced whole, new keys inserted, nothing deleted).
+    replaced whole, new keys inserted, nothing deleted). Compaction bounds
+    that read: every ``compact_every`` epochs the sink publishes a new
+    snapshot into a new folder, so no path being read is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = int(compact_every)
         self.generation = self._current_generation()
 
     def _current_generation(self) -> int | None:
@@ -99,6 +105,10 @@ class SessionTable:
     def log_folder(self) -> str:
         return f"{self.root}/g={self._require()}/log"
 
+    @property
+    def snapshot_folder(self) -> str:
+        return f"{self.root}/g={self._require()}/snapshot"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/g={self._require()}/checkpoint"
@@ -106,12 +116,63 @@ class SessionTable:
     def upsert_batch(self, updates: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch of updates (``batchId`` and the table columns)."""
         write_epoch(updates.select(*SESSION_LOG.fieldNames()), self.log_folder, epoch_id)
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact(epoch_id)
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        """The newest snapshot's epoch and folder, from a file listing (no scan)."""
+        try:
+            files = self.spark.read.schema(SESSION_TABLE).parquet(self.snapshot_folder).inputFiles()
+        except AnalysisException:
+            return None
+        found = {}
+        for f in files:
+            upto = f.split("/upto=")[1].split("/")[0]
+            attempt = f.split("/attempt=")[1].split("/")[0]
+            found.setdefault(int(upto), set()).add(attempt)
+        if not found:
+            return None
+        upto = max(found)
+        return upto, f"{self.snapshot_folder}/upto={upto}/attempt={min(found[upto])}"
 
     def read(self) -> DataFrame:
         """The table as it stands: one row per key."""
+        snapshot = self._latest_snapshot()
+        log = read_epochs(self.spark, self.log_folder, SESSION_LOG)
+        if snapshot is None:
+            ordered = log.withColumn("_order", F.struct("epoch", "batchId"))
+            return latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        upto, folder = snapshot
+        base = self.spark.read.schema(SESSION_TABLE).parquet(folder)
+        later = log.where(F.col("epoch") > F.lit(upto))
+        ordered = later.withColumn("_order", F.struct("epoch", "batchId"))
+        newer = latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        return upsert(base, newer)
+
+    def compact(self, upto_epoch: int) -> None:
+        """Publish the table as of ``upto_epoch`` as a new snapshot folder."""
+        snapshot = self._latest_snapshot()
+        if snapshot is not None and snapshot[0] >= upto_epoch:
+            return
+        table = self.read_upto(upto_epoch)
+        attempt = uuid.uuid4().hex
+        table.write.mode("errorifexists").parquet(
+            f"{self.snapshot_folder}/upto={int(upto_epoch)}/attempt={attempt}"
+        )
+
+    def read_upto(self, upto_epoch: int) -> DataFrame:
+        """The table after the epochs up to ``upto_epoch``."""
         log = read_epochs(self.spark, self.log_folder, SESSION_LOG)
+        log = log.where(F.col("epoch") <= F.lit(int(upto_epoch)))
+        snapshot = self._latest_snapshot()
+        if snapshot is not None and snapshot[0] <= upto_epoch:
+            base = self.spark.read.schema(SESSION_TABLE).parquet(snapshot[1])
+            log = log.where(F.col("epoch") > F.lit(snapshot[0]))
+        else:
+            base = self.spark.createDataFrame([], SESSION_TABLE)
         ordered = log.withColumn("_order", F.struct("epoch", "batchId"))
-        return latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        newer = latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        return upsert(base, newer)
 
 
 def empty_table(spark: SparkSession) -> DataFrame:

@@ -128,3 +128,21 @@ def test_live_run_leaves_every_word_with_its_totals(spark):
     assert table.where("expired").count() == 0
     got = _collect(table.select("id", "numEvents", "durationMs"))
     assert got == _collect(totals.select("id", "numEvents", "durationMs"))
+
+
+def test_compaction_keeps_the_table(spark):
+    root = tempfile.mkdtemp(prefix="idlewatch-compact-")
+    table = SessionTable(spark, root, compact_every=2).create()
+    batches = [
+        [(0, "a", 0, 1, False), (0, "b", 0, 1, False)],
+        [(1, "a", 3000, 2, False)],
+        [(2, "c", 0, 1, False), (21, "b", 0, 1, True)],
+        [(3, "a", 4000, 3, False)],
+    ]
+    for epoch, rows in enumerate(batches):
+        table.upsert_batch(spark.createDataFrame(rows, schemas.SESSION_LOG), epoch)
+    assert table._latest_snapshot()[0] == 2
+    expected = [("a", 4000, 3, False), ("b", 0, 1, True), ("c", 0, 1, False)]
+    assert _collect(table.read()) == expected
+    table.upsert_batch(spark.createDataFrame(batches[3], schemas.SESSION_LOG), 3)
+    assert _collect(SessionTable(spark, root).read()) == expected
