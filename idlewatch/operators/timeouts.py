@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions import checked_int
 from idlewatch.operators.running import running_total
+from idlewatch.runtime import shared_root
 
 
 @dataclass(frozen=True)
@@ -220,6 +221,12 @@ def activity_totals(marks: DataFrame) -> DataFrame:
         F.sum("extended").alias("extended"),
         F.sum("expired").alias("expired"),
     )
+    # The running total reads the per-batch counts twice (block totals and
+    # in-block sums). Materializing them once, in the shared checkpoint folder,
+    # keeps the upstream sessionization from running twice; the frame has one
+    # row per batch.
+    shared_root(per_batch.sparkSession)
+    per_batch = per_batch.checkpoint(eager=True)
     delta = per_batch.withColumn("_delta", F.col("opened") - F.col("expired"))
     return running_total(delta, "batchId", "_delta", "open").select(
         "batchId", "opened", "extended", "expired", "open"

@@ -114,3 +114,33 @@ def upsert(
         winners.select(key).where(F.col(key).isNotNull()), key, "left_anti"
     )
     return kept.unionByName(winners.select(*columns))
+
+
+def merge_latest(
+    target: DataFrame, log: DataFrame, key: str = "id", order: str = "batchId",
+    columns: Sequence[str] = TABLE_COLUMNS,
+) -> DataFrame:
+    """Merge every batch of a change log, in order, into a one-row-per-key table.
+
+    Equal to ``upsert(target, latest_per_key(log))`` but in one pass: target
+    rows are ordered before every log row, both are unioned, and each key
+    keeps its row with the largest order (``max_by``, combined on the map
+    side). There is no join, and the log is read once. Rows with a null key
+    never match: null-key target rows stay and each distinct null-key log row
+    is added.
+    """
+    values = [c for c in columns if c != key]
+    first = F.struct(F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_ord"))
+    later = F.struct(F.lit(1).alias("_src"), F.col(order).cast("bigint").alias("_ord"))
+    both = target.select(*columns, first.alias("_order")).unionByName(
+        log.select(*columns, later.alias("_order"))
+    )
+    keyed = both.where(F.col(key).isNotNull())
+    merged = keyed.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_order")).alias("_v")
+    )
+    merged = merged.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    unkeyed_target = target.where(F.col(key).isNull()).select(*columns)
+    unkeyed_log = log.where(F.col(key).isNull()).select(*columns).distinct()
+    return merged.unionByName(unkeyed_target).unionByName(unkeyed_log)
+

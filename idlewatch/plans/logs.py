@@ -91,6 +91,5 @@ def merge_log_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     overwritten.
     """
     snapshot = read_table(spark, table_path(folder, "session_snapshot"), schemas.SESSION_TABLE)
-    latest = changelog.table_as_of(_log(spark, folder))
-    merged = upsert.upsert(snapshot, latest)
+    merged = upsert.merge_latest(snapshot, _log(spark, folder))
     return write_table(spark, merged, "session_snapshot")

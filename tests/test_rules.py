@@ -131,3 +131,22 @@ def test_counts_above_int_range_fail(spark):
     with pytest.raises(Exception):
         df.select(checked_int("n")).collect()
     assert df.select(checked_int(F.lit(5))).first()[0] == 5
+
+
+def test_merge_latest_applies_the_log_in_order(spark):
+    target = _table(spark, [("a", 0, 1, False), ("b", 0, 1, False), (None, 9, 9, True)])
+    log = spark.createDataFrame(
+        [
+            (5, "a", 3000, 2, False),
+            (7, "a", 3000, 2, True),
+            (7, "a", 3000, 2, True),
+            (6, "c", 0, 1, False),
+            (8, None, 1, 1, False),
+        ],
+        schemas.SESSION_LOG,
+    )
+    got = _rows(upsert.merge_latest(target, log))
+    expected = _rows(upsert.upsert(target, upsert.latest_per_key(log.where("id is not null"))))
+    expected = sorted(expected + [(None, 1, 1, False)], key=lambda r: tuple(str(v) for v in r))
+    assert got == expected
+    assert ("a", 3000, 2, True) in got and ("b", 0, 1, False) in got
