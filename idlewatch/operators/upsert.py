@@ -127,7 +127,11 @@ def merge_latest(
     keeps its row with the largest order (``max_by``, combined on the map
     side). There is no join, and the log is read once. Rows with a null key
     never match: null-key target rows stay and each distinct null-key log row
-    is added.
+    (copies, equal in ``order`` too, count once) is added.
+
+    Unlike :func:`upsert`, this shuffles the target; it suits a log that is
+    large next to the table. For a small batch of updates into a large table,
+    :func:`upsert` lets adaptive execution broadcast the updates instead.
     """
     values = [c for c in columns if c != key]
     first = F.struct(F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_ord"))
@@ -141,6 +145,8 @@ def merge_latest(
     )
     merged = merged.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
     unkeyed_target = target.where(F.col(key).isNull()).select(*columns)
-    unkeyed_log = log.where(F.col(key).isNull()).select(*columns).distinct()
+    unkeyed_log = (
+        log.where(F.col(key).isNull()).select(*columns, order).distinct().select(*columns)
+    )
     return merged.unionByName(unkeyed_target).unionByName(unkeyed_log)
 
