@@ -192,6 +192,7 @@ def live_word_session_stream(
     folder: str,
     table: str | None = None,
     trigger: str = "10 seconds",
+    query_name: str = "word_sessions",
 ) -> DataFrame:
     """The line-to-session job run live: 180 s of wall-clock silence closes a session.
 
@@ -208,6 +209,7 @@ def live_word_session_stream(
         .foreachBatch(session_table.upsert_batch)
         .option("checkpointLocation", session_table.checkpoint)
         .trigger(processingTime=trigger)
+        .queryName(query_name)
         .start()
     )
     try:

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from idlewatch import schemas
 
 # The shared event table: user activity with a wall-clock time without zone.
 SHARED_EVENTS = StructType(
@@ -41,7 +40,6 @@ DOCUMENTS = StructType(
     ]
 )
 
-SESSION_SNAPSHOT = schemas.SESSION_TABLE
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
