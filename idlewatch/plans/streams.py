@@ -1,8 +1,9 @@
 """Streaming jobs: tables replayed as streams through the sessionizer and sinks.
 
-Each job reads its input table as a file stream with a fixed schema, runs
-until every available row is processed (``availableNow``), and returns what
-its sink wrote. Every query has a checkpoint, so a stopped job restarted on
+Each job reads its input table as a file stream with a fixed schema (the
+files ``<table>*.parquet`` of the folder, so new files landing there are
+picked up by later runs), runs until every available row is processed
+(``availableNow``), and returns what its sink wrote. Every query has a checkpoint, so a stopped job restarted on
 the same folders resumes where it stopped, and the sinks are idempotent, so
 a re-applied micro-batch changes nothing. Output folders are new folders
 below the shared checkpoint folder unless given.
@@ -14,7 +15,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idlewatch import schemas
 from idlewatch.operators.timeouts import Timeout
@@ -45,8 +46,8 @@ GAP_MS = 180_000
 COMPACT_EVERY = 360
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
-    """Run a streaming query over everything available now, then stop."""
+def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Run a streaming query over everything available now, then stop; return the query."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
@@ -54,23 +55,24 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = Non
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def key_event_stream(spark: SparkSession, folder: str, timeout: Timeout = LIVE) -> DataFrame:
     """``key_events`` as a stream of ``id, ms, batchId`` (arrival is the clock)."""
-    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events.parquet")
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events*.parquet")
     return keyed_rows(raw, True, timeout.batch_ms)
 
 
 def word_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Words of ``line_feed`` as a stream of ``id, ms, batchId`` (line time is the clock)."""
-    raw = stream_table(spark, folder, schemas.LINE_FEED, "line_feed.parquet")
+    raw = stream_table(spark, folder, schemas.LINE_FEED, "line_feed*.parquet")
     return word_rows(raw, LIVE.batch_ms)
 
 
 def visit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The shared ``events`` as a stream of ``id, ms, batchId`` with hourly batches."""
-    raw = stream_table(spark, folder, SHARED_EVENTS, "events.parquet")
+    raw = stream_table(spark, folder, SHARED_EVENTS, "events*.parquet")
     return visit_rows(raw, HOURLY.batch_ms)
 
 
@@ -142,7 +144,7 @@ def visit_session_stream(
 def stream_upsert_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stream the change log and upsert every batch into the session table."""
     session_table = SessionTable(spark, table or fresh_dir(spark, "log_table"), COMPACT_EVERY).create()
-    log = stream_table(spark, folder, schemas.SESSION_LOG, "session_log.parquet")
+    log = stream_table(spark, folder, schemas.SESSION_LOG, "session_log*.parquet")
     writer = log.writeStream.outputMode("append").foreachBatch(session_table.upsert_batch)
     run_to_end(writer, session_table.checkpoint)
     return session_table.read()
@@ -158,7 +160,7 @@ def _gap_sessions_to_folder(spark: SparkSession, events: DataFrame, gap_ms: int,
 def stream_gap_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Streamed 180 s event-time gap sessions, each emitted once the watermark passes it."""
     out = out or fresh_dir(spark, "gap_sessions")
-    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events.parquet")
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events*.parquet")
     return _gap_sessions_to_folder(spark, keyed_rows(raw, clock=False), GAP_MS, out)
 
 
@@ -174,7 +176,7 @@ def stream_line_events(spark: SparkSession, folder: str, out: str | None = None)
     Both outputs use the exactly-once file sink, each with its own checkpoint.
     """
     out = out or fresh_dir(spark, "line_events")
-    raw = stream_table(spark, folder, schemas.LINE_FEED, "line_feed.parquet")
+    raw = stream_table(spark, folder, schemas.LINE_FEED, "line_feed*.parquet")
     events = line_words(valid_lines(raw))
     run_to_end(
         events.writeStream.outputMode("append").format("parquet").option("path", f"{out}/events"),

@@ -75,13 +75,18 @@ def test_replay_with_restart_equals_backfill(spark):
         events = keyed_rows(stream_table(spark, src, schemas.KEY_EVENTS), True, live.batch_ms)
         updates = sessionize_stream(events, live)
         sink = EpochSink(f"{out}/updates")
-        run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
+        writer = updates.writeStream.outputMode("update").foreachBatch(sink)
+        return run_to_end(writer, f"{out}/checkpoint")
 
     _write_events(src, "part-1.parquet", first)
     run()
     _write_events(src, "part-2.parquet", second)
-    run()
+    query = run()
     streamed = read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
+    # The state holds one row per session still open: nothing is evaluated twice.
+    latest = streamed.groupBy("id").agg(F.max_by("expired", "batchId").alias("expired"))
+    still_open = latest.where(~F.col("expired")).count()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == still_open
     batch = keyed_rows(read_table(spark, src, schemas.KEY_EVENTS), True, live.batch_ms)
     expected = timeouts.changelog(summaries.batch_summaries(batch), live.batches)
     assert _collect(streamed) == _collect(expected)
@@ -146,3 +151,26 @@ def test_compaction_keeps_the_table(spark):
     assert _collect(table.read()) == expected
     table.upsert_batch(spark.createDataFrame(batches[3], schemas.SESSION_LOG), 3)
     assert _collect(SessionTable(spark, root).read()) == expected
+
+
+def test_upsert_sink_survives_a_restart(spark):
+    from idlewatch.plans.streams import stream_upsert_sink
+
+    src = tempfile.mkdtemp(prefix="idlewatch-log-")
+    root = tempfile.mkdtemp(prefix="idlewatch-logtable-")
+    log = pa.table(
+        {
+            "batchId": pa.array([0, 0, 1, 1, 2], pa.int64()),
+            "id": ["a", "b", "a", "a", "c"],
+            "durationMs": pa.array([0, 0, 3000, 3000, 0], pa.int64()),
+            "numEvents": pa.array([1, 1, 2, 2, 1], pa.int32()),
+            "expired": [False, False, True, True, False],
+        }
+    )
+    pq.write_table(log.slice(0, 2), os.path.join(src, "session_log.parquet"))
+    first = _collect(stream_upsert_sink(spark, src, table=root))
+    assert first == [("a", 0, 1, False), ("b", 0, 1, False)]
+    pq.write_table(log.slice(2), os.path.join(src, "session_log-2.parquet"))
+    after = _collect(stream_upsert_sink(spark, src, table=root))
+    assert after == [("a", 3000, 2, True), ("b", 0, 1, False), ("c", 0, 1, False)]
+    assert _collect(stream_upsert_sink(spark, src, table=root)) == after
