@@ -18,17 +18,18 @@ _CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs if unset."""
     root = spark.conf.get(_CONF, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if root:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise ValueError(f"set {_CONF} to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="idlewatch-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CONF, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="idlewatch-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

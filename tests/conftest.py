@@ -43,7 +43,8 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="idlewatch-test-"))
+        if not session.sparkContext.getCheckpointDir():
+            session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="idlewatch-test-"))
     return session
 
 
