@@ -13,10 +13,12 @@ Plan: events are combined per ``(key, batch)`` with partial aggregation
 (:func:`idlewatch.operators.summaries.batch_summaries`); a key then has at
 most one row per batch, so its work is bounded by the time span, not by its
 event count. One ``Window.partitionBy(key).orderBy(batch)`` sort carries all
-running values: session boundaries come from ``lag``/``lead``, and running
-per-session values come from running ``max`` / ``max_by`` whose ordering key
-starts with the session's opening batch, so earlier sessions never win. The
-last batch with data is a scalar subquery, not a join.
+running values: session boundaries come from ``lag``/``lead``; the running
+``max`` of a struct that is set only on opening rows yields the current
+session's opening batch, start and count base; and the running ``max`` of
+``(opening batch, hi)`` yields its end, since earlier sessions have smaller
+opening batches and never win. The last batch with data is a scalar
+subquery, not a join.
 """
 
 from __future__ import annotations
@@ -69,22 +71,26 @@ def session_progress(summaries: DataFrame, timeout_batches: int) -> DataFrame:
         (nxt.isNull() | ((nxt - F.col("batchId")) > F.lit(k))).alias("isLast"),
         F.sum("n").over(run).alias("cumN"),
     )
-    step2 = step1.withColumn(
-        "openBatch", F.max(F.when(F.col("opens"), F.col("batchId"))).over(run)
-    )
-    opening = F.max_by(
-        F.struct(F.col("lo").alias("lo"), (F.col("cumN") - F.col("n")).alias("base")),
-        F.when(F.col("opens"), F.col("batchId")),
+    opening = F.max(
+        F.when(
+            F.col("opens"),
+            F.struct(
+                F.col("batchId").alias("batch"),
+                F.col("lo").alias("lo"),
+                (F.col("cumN") - F.col("n")).alias("base"),
+            ),
+        )
     ).over(run)
-    end = F.max(F.struct(F.col("openBatch"), F.col("hi"))).over(run)
+    step2 = step1.withColumn("_open", opening)
+    end = F.max(F.struct(F.col("_open.batch"), F.col("hi"))).over(run)
     step3 = step2.select(
         "batchId",
         "id",
-        "openBatch",
+        F.col("_open.batch").alias("openBatch"),
         "isLast",
         "isFinal",
-        (F.col("cumN") - opening["base"]).alias("numEvents"),
-        opening["lo"].alias("startMs"),
+        (F.col("cumN") - F.col("_open.base")).alias("numEvents"),
+        F.col("_open.lo").alias("startMs"),
         end["hi"].alias("endMs"),
     )
     return step3.withColumn("durationMs", F.col("endMs") - F.col("startMs"))
