@@ -23,8 +23,12 @@ from idlewatch.schemas import SESSION_LOG, SESSION_TABLE, TABLE_COLUMNS
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
-    """Write one micro-batch as a new attempt of epoch ``epoch_id``."""
-    attempt = uuid.uuid4().hex
+    """Write one micro-batch as a new attempt of epoch ``epoch_id``.
+
+    Attempt names start with a letter so partition discovery always reads
+    them as strings.
+    """
+    attempt = "a" + uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{folder}/epoch={int(epoch_id)}/attempt={attempt}")
 
 
@@ -155,7 +159,7 @@ class SessionTable:
         if snapshot is not None and snapshot[0] >= upto_epoch:
             return
         table = self.read_upto(upto_epoch)
-        attempt = uuid.uuid4().hex
+        attempt = "a" + uuid.uuid4().hex
         table.write.mode("errorifexists").parquet(
             f"{self.snapshot_folder}/upto={int(upto_epoch)}/attempt={attempt}"
         )
