@@ -174,3 +174,18 @@ def test_upsert_sink_survives_a_restart(spark):
     after = _collect(stream_upsert_sink(spark, src, table=root))
     assert after == [("a", 3000, 2, True), ("b", 0, 1, False), ("c", 0, 1, False)]
     assert _collect(stream_upsert_sink(spark, src, table=root)) == after
+
+
+def test_streams_equal_backfills_on_dirty_tables(spark):
+    from idlewatch.plans import keyed, streams, words
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    pairs = [
+        (streams.stream_session_updates, keyed.session_changelog),
+        (streams.word_session_stream, words.word_session_backfill),
+    ]
+    for stream_job, batch_job in pairs:
+        streamed, batch = stream_job(spark, folder), batch_job(spark, folder)
+        assert streamed.exceptAll(batch).count() == 0
+        assert batch.exceptAll(streamed).count() == 0
