@@ -22,6 +22,18 @@ class RepeatedKeyError(ValueError):
     """Raised when updates without an order column hold a key more than once."""
 
 
+def _latest_values(order: str, values: Sequence[str]) -> list:
+    """One ``max_by`` per column: each keeps the value from the row with the largest order.
+
+    With primitive columns and a primitive order every buffer is fixed width,
+    so Spark runs a hash aggregation with map-side combine (a ``max_by`` over
+    a struct would force a sort-based aggregation). Rows that tie on the
+    order must be copies, which holds for batch ids and correction sequence
+    numbers.
+    """
+    return [F.max_by(F.col(v), F.col(order)).alias(v) for v in values]
+
+
 def latest_per_key(
     log: DataFrame,
     key: str = "id",
@@ -31,14 +43,13 @@ def latest_per_key(
 ) -> DataFrame:
     """Each key's row with the largest ``order``: what merging every batch in order leaves.
 
-    Exact copies of a row do not matter. ``max_by`` is combined on the map
-    side, so a hot key ships one partial row per input partition.
+    Exact copies of a row do not matter. The aggregation is combined on the
+    map side, so a hot key ships one partial row per input partition.
     """
-    fields = [F.col(v).alias(v) for v in values]
+    aggs = _latest_values(order, values)
     if keep_order:
-        fields.append(F.col(order).alias(keep_order))
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*fields), F.col(order)).alias("_v"))
-    return latest.select(key, "_v.*")
+        aggs.append(F.max(order).alias(keep_order))
+    return log.groupBy(key).agg(*aggs)
 
 
 def winning_updates(
@@ -53,9 +64,9 @@ def winning_updates(
     values = [c for c in columns if c != key]
     group = F.when(F.col(key).isNull(), F.col(order))
     best = updates.groupBy(F.col(key).alias(key), group.alias("_nullseq")).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("_v")
+        *_latest_values(order, values)
     )
-    return best.select(key, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*columns)
+    return best.select(*columns)
 
 
 def repeated_keys(updates: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
@@ -134,16 +145,12 @@ def merge_latest(
     :func:`upsert` lets adaptive execution broadcast the updates instead.
     """
     values = [c for c in columns if c != key]
-    first = F.struct(F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_ord"))
-    later = F.struct(F.lit(1).alias("_src"), F.col(order).cast("bigint").alias("_ord"))
-    both = target.select(*columns, first.alias("_order")).unionByName(
-        log.select(*columns, later.alias("_order"))
+    before_all = F.lit(-(2**63)).cast("bigint")
+    both = target.select(*columns, before_all.alias("_order")).unionByName(
+        log.select(*columns, F.col(order).cast("bigint").alias("_order"))
     )
     keyed = both.where(F.col(key).isNotNull())
-    merged = keyed.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_order")).alias("_v")
-    )
-    merged = merged.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    merged = keyed.groupBy(key).agg(*_latest_values("_order", values))
     unkeyed_target = target.where(F.col(key).isNull()).select(*columns)
     unkeyed_log = (
         log.where(F.col(key).isNull()).select(*columns, order).distinct().select(*columns)

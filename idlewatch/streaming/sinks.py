@@ -58,6 +58,16 @@ def read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return kept.select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("epoch"))
 
 
+def _ordered(log: DataFrame) -> DataFrame:
+    """Add ``_order = (epoch, batchId)``: later micro-batches win, then later batches.
+
+    The epoch comes first because one batch can be split across micro-batches
+    (its later part carries the larger running values). A struct order makes
+    this aggregation sort based; compaction bounds how much it reads.
+    """
+    return log.withColumn("_order", F.struct("epoch", "batchId"))
+
+
 class SessionTable:
     """A one-row-per-key session table upserted by micro-batches (merge on read).
 
@@ -144,13 +154,11 @@ class SessionTable:
         snapshot = self._latest_snapshot()
         log = read_epochs(self.spark, self.log_folder, SESSION_LOG)
         if snapshot is None:
-            ordered = log.withColumn("_order", F.struct("epoch", "batchId"))
-            return latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+            return latest_per_key(_ordered(log), order="_order").select(*TABLE_COLUMNS)
         upto, folder = snapshot
         base = self.spark.read.schema(SESSION_TABLE).parquet(folder)
         later = log.where(F.col("epoch") > F.lit(upto))
-        ordered = later.withColumn("_order", F.struct("epoch", "batchId"))
-        newer = latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        newer = latest_per_key(_ordered(later), order="_order").select(*TABLE_COLUMNS)
         return upsert(base, newer)
 
     def compact(self, upto_epoch: int) -> None:
@@ -174,8 +182,7 @@ class SessionTable:
             log = log.where(F.col("epoch") > F.lit(snapshot[0]))
         else:
             base = self.spark.createDataFrame([], SESSION_TABLE)
-        ordered = log.withColumn("_order", F.struct("epoch", "batchId"))
-        newer = latest_per_key(ordered, order="_order").select(*TABLE_COLUMNS)
+        newer = latest_per_key(_ordered(log), order="_order").select(*TABLE_COLUMNS)
         return upsert(base, newer)
 
 
