@@ -19,8 +19,13 @@ values; a session that sees no data for ``K`` batches emits a final row with
   job against a wall clock does, and folds all rows of a key in one
   micro-batch together.
 
-The watermark is declared on the batch clock with the given delay. Rows are
-delivered in clock order, so the watermark never drops one.
+The watermark is declared on the batch clock with the given delay. Replays
+deliver rows in clock order, so the watermark never drops one; a live source
+must deliver each row within the delay of the newest batch clock seen, as
+Spark drops rows behind the watermark when timers run on event time.
+An expiry is written in the micro-batch after the one that passes its batch
+(the watermark advances between micro-batches); its ``batchId`` is the batch
+in which the session timed out.
 """
 
 from __future__ import annotations
