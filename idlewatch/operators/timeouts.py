@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions import checked_int
 from idlewatch.operators.running import running_total
-from idlewatch.runtime import shared_root
+from idlewatch.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def session_progress(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     """Session values after every ``(key, batch)`` with data.
 
     Input: :func:`batch_summaries` rows ``batchId, id, n, lo, hi``.
-    Output adds ``openBatch`` (first batch of the session), ``numEvents``
+    Output keeps ``batchId, id, lo`` and adds ``openBatch`` (first batch of the session), ``numEvents``
     (64 bit, running), ``startMs``, ``endMs``, ``durationMs`` and ``isLast``
     (no later batch of the same session) plus ``isFinal`` (the key's last row).
     """
@@ -86,6 +86,7 @@ def session_progress(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     step3 = step2.select(
         "batchId",
         "id",
+        "lo",
         F.col("_open.batch").alias("openBatch"),
         "isLast",
         "isFinal",
@@ -176,6 +177,32 @@ def session_table(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     )
 
 
+def session_lateness(summaries: DataFrame, timeout_batches: int) -> DataFrame:
+    """Per session, how far its counted events reach back before its start.
+
+    A session starts at the earliest event time of its opening batch; rows of
+    later batches with older event times are counted but never move the start.
+    One row per session: ``id, openBatch, startMs, earliestMs`` (earliest event
+    time among all counted rows), ``latenessMs`` (``startMs - earliestMs``) and
+    ``lateBatches`` (batches holding a row older than the start). The
+    aggregation reuses the window's partitioning by key.
+    """
+    progress = session_progress(summaries, int(timeout_batches))
+    per_session = progress.groupBy("id", "openBatch").agg(
+        F.max("startMs").alias("startMs"),
+        F.min("lo").alias("earliestMs"),
+        F.count_if(F.col("lo") < F.col("startMs")).alias("lateBatches"),
+    )
+    return per_session.select(
+        "id",
+        "openBatch",
+        "startMs",
+        "earliestMs",
+        (F.col("startMs") - F.col("earliestMs")).alias("latenessMs"),
+        "lateBatches",
+    )
+
+
 def key_session_stats(history: DataFrame) -> DataFrame:
     """Per key: ``sessions, closedSessions, numEvents, maxDurationMs``.
 
@@ -228,11 +255,10 @@ def activity_totals(marks: DataFrame) -> DataFrame:
         F.sum("expired").alias("expired"),
     )
     # The running total reads the per-batch counts twice (block totals and
-    # in-block sums). Materializing them once, in the shared checkpoint folder,
-    # keeps the upstream sessionization from running twice; the frame has one
-    # row per batch.
-    shared_root(per_batch.sparkSession)
-    per_batch = per_batch.checkpoint(eager=True)
+    # in-block sums). Writing them once to the shared folder keeps the
+    # upstream sessionization from running twice; the frame has one row per
+    # batch.
+    per_batch = materialize(per_batch, "batch_activity")
     delta = per_batch.withColumn("_delta", F.col("opened") - F.col("expired"))
     return running_total(delta, "batchId", "_delta", "open").select(
         "batchId", "opened", "extended", "expired", "open"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import schemas
 from idlewatch.functions import batch_of, epoch_ms, line_pieces, split_words
-from idlewatch.runtime import fresh_dir, table_path
+from idlewatch.runtime import materialize, table_path
 from idlewatch.sources.tables import DOCUMENTS, SHARED_EVENTS, read_table
 
 # Ten-second micro-batches and a 180 s inactivity timeout: the settings of
@@ -32,9 +32,7 @@ _EPOCH_NTZ = dt.datetime(1970, 1, 1)
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table as written."""
-    path = fresh_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return materialize(df, name)
 
 
 def keyed_rows(raw: DataFrame, clock: bool = True, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:

@@ -27,6 +27,7 @@ EVENT_SESSION_TABLE_SQL = sql.table_sql(sql.KEYED_CLOCKED, LIVE.batches)
 TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.KEYED_CLOCKED, LIVE.batches)
 KEY_SESSION_STATS_SQL = sql.stats_sql(sql.KEYED_CLOCKED, LIVE.batches)
 EVENT_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.KEYED_CLOCKED, LIVE.batches)
+SESSION_LATENESS_SQL = sql.lateness_sql(sql.KEYED_CLOCKED, LIVE.batches)
 STREAM_CLOSED_SESSIONS_SQL = (
     "SELECT expiryBatch AS batchId, id, durationMs, numEvents "
     f"FROM ({TIMEOUT_SESSIONS_SQL}) WHERE expiryBatch IS NOT NULL"
@@ -82,3 +83,8 @@ def key_session_stats(spark: SparkSession, folder: str) -> DataFrame:
 def event_session_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: sessions opened, extended, expired, and still open afterwards."""
     return timeouts.session_activity(_summaries(spark, folder), LIVE.batches)
+
+
+def session_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: how far late-arriving old events reach back before its start."""
+    return timeouts.session_lateness(_summaries(spark, folder), LIVE.batches)

@@ -155,3 +155,13 @@ SELECT batchId, opened, extended, expired,
        CAST(sum(opened - expired) OVER (ORDER BY batchId) AS BIGINT) AS open
 FROM per
 """
+
+
+def lateness_sql(events: str, k: int) -> str:
+    """Per session: id, openBatch, startMs, earliestMs, latenessMs, lateBatches."""
+    return _timeout_ctes(events, k) + """,
+sl AS (SELECT s.id, s.lo, sess.openBatch, sess.startMs FROM s JOIN sess USING (id, seq))
+SELECT id, openBatch, startMs, min(lo) AS earliestMs, startMs - min(lo) AS latenessMs,
+       count(*) FILTER (WHERE lo < startMs) AS lateBatches
+FROM sl GROUP BY id, openBatch, startMs
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -40,3 +40,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared root and read it back.
+
+    Cuts the lineage in a single job, so a frame read by several branches of
+    a plan is computed once (a reliable ``checkpoint()`` would compute it a
+    second time to write it unless it were cached).
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

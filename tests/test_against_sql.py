@@ -20,6 +20,7 @@ CHECKS = [
     (keyed.timeout_sessions, keyed.TIMEOUT_SESSIONS_SQL),
     (keyed.key_session_stats, keyed.KEY_SESSION_STATS_SQL),
     (keyed.event_session_activity, keyed.EVENT_SESSION_ACTIVITY_SQL),
+    (keyed.session_lateness, keyed.SESSION_LATENESS_SQL),
     (visits.visit_sessions, visits.VISIT_SESSIONS_SQL),
     (visits.visit_summary, visits.VISIT_SUMMARY_SQL),
     (visits.visit_changelog, visits.VISIT_CHANGELOG_SQL),
