@@ -51,7 +51,7 @@ def precombine(events: DataFrame) -> DataFrame:
         for pdf in chunks:
             if pdf.empty:
                 continue
-            grouped = pdf.groupby(["id", "batchId"], sort=False).agg(
+            grouped = pdf.groupby(["id", "batchId"], sort=False, dropna=False).agg(
                 n=("ms", "size"), lo=("ms", "min"), hi=("ms", "max")
             )
             yield grouped.reset_index()[["id", "batchId", "n", "lo", "hi"]]
@@ -134,7 +134,7 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
             state.setTimeoutDuration(timeout_ms)
         else:
             fire_after = (session[3] + k) * width - delay_ms - 1
-            state.setTimeoutTimestamp(max(fire_after, state.getCurrentWatermarkMs()))
+            state.setTimeoutTimestamp(max(fire_after, state.getCurrentWatermarkMs(), 1))
         yield pd.DataFrame(rows, columns=columns)
 
     return step
