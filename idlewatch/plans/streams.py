@@ -58,21 +58,23 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = Non
     return query
 
 
-def key_event_stream(spark: SparkSession, folder: str, timeout: Timeout = LIVE) -> DataFrame:
-    """``key_events`` as a stream of ``id, ms, batchId`` (arrival is the clock)."""
-    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events*.parquet")
+def key_event_stream(
+    spark: SparkSession, folder: str, timeout: Timeout = LIVE, file_glob: str = "key_events*.parquet"
+) -> DataFrame:
+    """Keyed events as a stream of ``id, ms, batchId`` (arrival is the clock)."""
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob)
     return keyed_rows(raw, True, timeout.batch_ms)
 
 
-def word_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of ``line_feed`` as a stream of ``id, ms, batchId`` (line time is the clock)."""
-    raw = stream_table(spark, folder, schemas.LINE_FEED, "line_feed*.parquet")
+def word_stream(spark: SparkSession, folder: str, file_glob: str = "line_feed*.parquet") -> DataFrame:
+    """Words of raw lines as a stream of ``id, ms, batchId`` (line time is the clock)."""
+    raw = stream_table(spark, folder, schemas.LINE_FEED, file_glob)
     return word_rows(raw, LIVE.batch_ms)
 
 
-def visit_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The shared ``events`` as a stream of ``id, ms, batchId`` with hourly batches."""
-    raw = stream_table(spark, folder, SHARED_EVENTS, "events*.parquet")
+def visit_stream(spark: SparkSession, folder: str, file_glob: str = "events*.parquet") -> DataFrame:
+    """Shared user events as a stream of ``id, ms, batchId`` with hourly batches."""
+    raw = stream_table(spark, folder, SHARED_EVENTS, file_glob)
     return visit_rows(raw, HOURLY.batch_ms)
 
 
@@ -189,6 +191,32 @@ def stream_line_events(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.schema(schemas.WORD_EVENTS).parquet(f"{out}/events")
 
 
+def start_session_stream(
+    events: DataFrame,
+    table: SessionTable,
+    timeout: Timeout = LIVE,
+    trigger: str = "10 seconds",
+    query_name: str | None = None,
+    live: bool = True,
+) -> StreamingQuery:
+    """Start the sessionizer on a stream of ``id, ms, batchId`` rows and upsert into ``table``.
+
+    Runs a micro-batch every ``trigger`` until stopped and returns the running
+    query. ``live`` selects wall-clock expiry; otherwise sessions expire on
+    the batch clock, as in replays.
+    """
+    updates = sessionize_stream(events, timeout, WATERMARK_MS, live=live)
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(table.upsert_batch)
+        .option("checkpointLocation", table.checkpoint)
+        .trigger(processingTime=trigger)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def live_word_session_stream(
     spark: SparkSession,
     folder: str,
@@ -205,14 +233,8 @@ def live_word_session_stream(
     session_table = SessionTable(
         spark, table or fresh_dir(spark, "live_word_table"), COMPACT_EVERY
     ).create()
-    updates = sessionize_stream(word_stream(spark, folder), LIVE, WATERMARK_MS, live=True)
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(session_table.upsert_batch)
-        .option("checkpointLocation", session_table.checkpoint)
-        .trigger(processingTime=trigger)
-        .queryName(query_name)
-        .start()
+    query = start_session_stream(
+        word_stream(spark, folder), session_table, LIVE, trigger, query_name, live=True
     )
     try:
         wait_until_caught_up(query)
