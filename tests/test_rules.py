@@ -150,3 +150,22 @@ def test_merge_latest_applies_the_log_in_order(spark):
     expected = sorted(expected + [(None, 1, 1, False)], key=lambda r: tuple(str(v) for v in r))
     assert got == expected
     assert ("a", 3000, 2, True) in got and ("b", 0, 1, False) in got
+
+
+def test_valid_lines_and_quarantine_hold_every_row_once(spark):
+    import tempfile
+
+    from idlewatch.plans import words
+    from idlewatch.runtime import table_path
+    from idlewatch.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    quarantine = tempfile.mkdtemp(prefix="idlewatch-quarantine-") + "/rows"
+    valid = words.read_line_feed(spark, folder, quarantine=quarantine)
+    bad = spark.read.schema(schemas.LINE_FEED).parquet(quarantine)
+    raw = read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
+    assert bad.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull()).count() == 0
+    together = valid.withColumnRenamed("line", "value").select(*raw.columns).unionByName(bad)
+    assert together.exceptAll(raw).count() == 0
+    assert raw.exceptAll(together).count() == 0
