@@ -8,6 +8,7 @@ the raw columns; cleaning rules (which nulls to drop) belong to the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -63,3 +64,27 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_lines(
+    spark: SparkSession,
+    fmt: str,
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    time_col: str | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """A stream of timestamped lines ``value, timestamp`` from any streaming source.
+
+    ``fmt`` and ``options`` go to ``spark.readStream`` (for example ``text``
+    files, or a message queue connector whose value column holds the line).
+    The source's own time column is used when ``time_col`` is given; otherwise
+    each line is stamped with the time its micro-batch runs, as a socket
+    source stamps arrival.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    raw = reader.load(path) if path else reader.load()
+    stamp = F.col(time_col).cast("timestamp") if time_col else F.current_timestamp()
+    return raw.select(F.col("value").cast("string").alias("value"), stamp.alias("timestamp"))

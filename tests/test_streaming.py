@@ -189,3 +189,19 @@ def test_streams_equal_backfills_on_dirty_tables(spark):
         streamed, batch = stream_job(spark, folder), batch_job(spark, folder)
         assert streamed.exceptAll(batch).count() == 0
         assert batch.exceptAll(streamed).count() == 0
+
+
+def test_text_lines_are_stamped_on_arrival(spark):
+    from idlewatch.plans.common import line_words
+    from idlewatch.sources.tables import stream_lines
+
+    src = tempfile.mkdtemp(prefix="idlewatch-text-")
+    out = tempfile.mkdtemp(prefix="idlewatch-text-out-")
+    with open(os.path.join(src, "lines-1.txt"), "w") as fh:
+        fh.write("a b\n\nx  y \n")
+    lines = stream_lines(spark, "text", path=src).withColumn("line_id", F.lit(0).cast("bigint"))
+    events = line_words(lines.withColumnRenamed("value", "line"))
+    run_to_end(events.writeStream.outputMode("append").format("parquet").option("path", f"{out}/e"), f"{out}/c")
+    got = spark.read.parquet(f"{out}/e")
+    assert sorted(r.sessionId for r in got.collect()) == ["", "", "a", "b", "x", "y"]
+    assert got.where(F.col("timestamp").isNull()).count() == 0
