@@ -1,12 +1,14 @@
 """Streaming jobs: tables replayed as streams through the sessionizer and sinks.
 
-Each job reads its input table as a file stream with a fixed schema (the
+Each job reads its input as a file stream with a fixed schema (by default the
 files ``<table>*.parquet`` of the folder, so new files landing there are
-picked up by later runs), runs until every available row is processed
-(``availableNow``), and returns what its sink wrote. Every query has a checkpoint, so a stopped job restarted on
-the same folders resumes where it stopped, and the sinks are idempotent, so
-a re-applied micro-batch changes nothing. Output folders are new folders
-below the shared checkpoint folder unless given.
+picked up by later runs; ``max_files_per_trigger`` replays a folder of files
+one micro-batch at a time, oldest first), runs until every available row is
+processed (``availableNow``), and returns what its sink wrote. Every query
+has a checkpoint, so a stopped job restarted on the same folders resumes where
+it stopped, and the sinks are idempotent, so a re-applied micro-batch changes
+nothing. Output folders are new folders below the shared checkpoint folder
+unless given.
 """
 
 from __future__ import annotations
@@ -46,7 +48,9 @@ GAP_MS = 180_000
 COMPACT_EVERY = 360
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def run_to_end(
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None
+) -> StreamingQuery:
     """Run a streaming query over everything available now, then stop; return the query."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
@@ -59,26 +63,45 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = Non
 
 
 def key_event_stream(
-    spark: SparkSession, folder: str, timeout: Timeout = LIVE, file_glob: str = "key_events*.parquet"
+    spark: SparkSession,
+    folder: str,
+    timeout: Timeout = LIVE,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keyed events as a stream of ``id, ms, batchId`` (arrival is the clock)."""
-    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob)
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob, max_files_per_trigger)
     return keyed_rows(raw, True, timeout.batch_ms)
 
 
-def word_stream(spark: SparkSession, folder: str, file_glob: str = "line_feed*.parquet") -> DataFrame:
+def word_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "line_feed*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Words of raw lines as a stream of ``id, ms, batchId`` (line time is the clock)."""
-    raw = stream_table(spark, folder, schemas.LINE_FEED, file_glob)
+    raw = stream_table(spark, folder, schemas.LINE_FEED, file_glob, max_files_per_trigger)
     return word_rows(raw, LIVE.batch_ms)
 
 
-def visit_stream(spark: SparkSession, folder: str, file_glob: str = "events*.parquet") -> DataFrame:
+def visit_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Shared user events as a stream of ``id, ms, batchId`` with hourly batches."""
-    raw = stream_table(spark, folder, SHARED_EVENTS, file_glob)
+    raw = stream_table(spark, folder, SHARED_EVENTS, file_glob, max_files_per_trigger)
     return visit_rows(raw, HOURLY.batch_ms)
 
 
-def _updates_to_folder(spark: SparkSession, events: DataFrame, timeout: Timeout, out: str) -> DataFrame:
+def _updates_to_folder(
+    spark: SparkSession,
+    events: DataFrame,
+    timeout: Timeout,
+    out: str,
+) -> DataFrame:
     updates = sessionize_stream(events, timeout, WATERMARK_MS)
     sink = EpochSink(f"{out}/updates")
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
@@ -95,24 +118,45 @@ def _updates_to_table(
     return table.read()
 
 
-def stream_session_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_session_updates(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Per micro-batch, one update for each key with data or a timeout (update mode)."""
+    source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "session_updates")
-    return _updates_to_folder(spark, key_event_stream(spark, folder), LIVE, out)
+    return _updates_to_folder(spark, key_event_stream(spark, folder, LIVE, *source), LIVE, out)
 
 
 def stream_session_table(
-    spark: SparkSession, folder: str, table: str | None = None, reset: bool = False
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    reset: bool = False,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keyed events through the sessionizer, every micro-batch upserted into the session table."""
+    source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "session_table")
-    return _updates_to_table(spark, key_event_stream(spark, folder), LIVE, root, reset)
+    events = key_event_stream(spark, folder, LIVE, *source)
+    return _updates_to_table(spark, events, LIVE, root, reset)
 
 
-def stream_closed_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_closed_sessions(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Append every session, once it times out, to a history table of closed sessions."""
+    source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "closed_sessions")
-    updates = sessionize_stream(key_event_stream(spark, folder), LIVE, WATERMARK_MS)
+    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, *source), LIVE, WATERMARK_MS)
     closed = updates.where(F.col("expired")).select("batchId", "id", "durationMs", "numEvents")
     sink = EpochSink(f"{out}/history")
     run_to_end(closed.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
@@ -121,55 +165,103 @@ def stream_closed_sessions(spark: SparkSession, folder: str, out: str | None = N
     return history.drop("epoch")
 
 
-def word_session_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def word_session_updates(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "line_feed*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """The word change stream: per 10 s batch, an update per word with data or a timeout."""
+    source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "word_updates")
-    return _updates_to_folder(spark, word_stream(spark, folder), LIVE, out)
+    return _updates_to_folder(spark, word_stream(spark, folder, *source), LIVE, out)
 
 
 def word_session_stream(
-    spark: SparkSession, folder: str, table: str | None = None, reset: bool = False
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    reset: bool = False,
+    file_glob: str = "line_feed*.parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Lines to per-word sessions, each 10 s batch upserted into the one-row-per-word table."""
+    source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "word_table")
-    return _updates_to_table(spark, word_stream(spark, folder), LIVE, root, reset)
+    return _updates_to_table(spark, word_stream(spark, folder, *source), LIVE, root, reset)
 
 
 def visit_session_stream(
-    spark: SparkSession, folder: str, table: str | None = None, reset: bool = False
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    reset: bool = False,
+    file_glob: str = "events*.parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Shared events with hourly batches and a six-hour timeout, upserted per batch."""
+    source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "visit_table")
-    return _updates_to_table(spark, visit_stream(spark, folder), HOURLY, root, reset)
+    return _updates_to_table(spark, visit_stream(spark, folder, *source), HOURLY, root, reset)
 
 
-def stream_upsert_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def stream_upsert_sink(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    file_glob: str = "session_log*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream the change log and upsert every batch into the session table."""
-    session_table = SessionTable(spark, table or fresh_dir(spark, "log_table"), COMPACT_EVERY).create()
-    log = stream_table(spark, folder, schemas.SESSION_LOG, "session_log*.parquet")
+    root = table or fresh_dir(spark, "log_table")
+    session_table = SessionTable(spark, root, COMPACT_EVERY).create()
+    log = stream_table(spark, folder, schemas.SESSION_LOG, file_glob, max_files_per_trigger)
     writer = log.writeStream.outputMode("append").foreachBatch(session_table.upsert_batch)
     run_to_end(writer, session_table.checkpoint)
     return session_table.read()
 
 
-def _gap_sessions_to_folder(spark: SparkSession, events: DataFrame, gap_ms: int, out: str) -> DataFrame:
+def _gap_sessions_to_folder(
+    spark: SparkSession,
+    events: DataFrame,
+    gap_ms: int,
+    out: str,
+) -> DataFrame:
     sessions = gap_session_stream(events, gap_ms, WATERMARK_MS)
-    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", f"{out}/sessions")
+    writer = (
+        sessions.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out}/sessions")
+    )
     run_to_end(writer, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/sessions")
 
 
-def stream_gap_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_gap_sessions(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Streamed 180 s event-time gap sessions, each emitted once the watermark passes it."""
     out = out or fresh_dir(spark, "gap_sessions")
-    raw = stream_table(spark, folder, schemas.KEY_EVENTS, "key_events*.parquet")
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob, max_files_per_trigger)
     return _gap_sessions_to_folder(spark, keyed_rows(raw, clock=False), GAP_MS, out)
 
 
-def visit_gap_sessions_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def visit_gap_sessions_stream(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Streamed 30 minute gap sessions over the shared events."""
+    source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "visit_gap_sessions")
-    return _gap_sessions_to_folder(spark, visit_stream(spark, folder), VISIT_GAP_MS, out)
+    return _gap_sessions_to_folder(spark, visit_stream(spark, folder, *source), VISIT_GAP_MS, out)
 
 
 def stream_line_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -185,7 +277,10 @@ def stream_line_events(spark: SparkSession, folder: str, out: str | None = None)
         f"{out}/checkpoint/events",
     )
     run_to_end(
-        bad_lines(raw).writeStream.outputMode("append").format("parquet").option("path", f"{out}/quarantine"),
+        bad_lines(raw)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out}/quarantine"),
         f"{out}/checkpoint/quarantine",
     )
     return spark.read.schema(schemas.WORD_EVENTS).parquet(f"{out}/events")
