@@ -6,8 +6,9 @@ to the key's open session and lifts the session's end to their latest time,
 or opens a session with their count, earliest and latest time; the start
 never moves afterwards. After data in batch ``b`` and none in ``b+1 .. b+K``
 the session expires in batch ``b+K``, provided that batch is not past the
-last batch with data (``K`` = timeout / batch width, 19 for 180 s over 10 s
-batches). Data in ``b+K`` itself beats the timer.
+last batch with data (``K = timeout // batch width + 1``, 19 for 180 s over
+10 s batches, since a timer fires only once it is strictly overdue). Data in
+``b+K`` itself beats the timer.
 
 Plan: events are combined per ``(key, batch)`` with partial aggregation
 (:func:`idlewatch.operators.summaries.batch_summaries`); a key then has at
