@@ -93,3 +93,20 @@ def test_gap_sessions_equal_brute_force(spark, events, gap):
     df = spark.createDataFrame(events, "id string, ms bigint")
     got = sorted(tuple(r) for r in gaps.gap_sessions(df, gap).collect())
     assert got == brute_gap_sessions(events, gap)
+
+
+@SETTINGS
+@given(
+    values=st.dictionaries(st.integers(-50, 5_000), st.integers(-3, 9), min_size=1, max_size=60),
+    width=st.sampled_from([1, 3, 7, 4096]),
+)
+def test_running_total_equals_a_cumulative_sum(spark, values, width):
+    from idlewatch.operators.running import running_total
+
+    df = spark.createDataFrame(sorted(values.items()), "batchId bigint, v bigint")
+    got = {r.batchId: r.total for r in running_total(df, "batchId", "v", "total", width).collect()}
+    total, expected = 0, {}
+    for batch in sorted(values):
+        total += values[batch]
+        expected[batch] = total
+    assert got == expected
