@@ -110,3 +110,65 @@ def test_running_total_equals_a_cumulative_sum(spark, values, width):
         total += values[batch]
         expected[batch] = total
     assert got == expected
+
+
+# Made-up session-table rows and corrections; None is a missing key.
+ROW = st.tuples(st.sampled_from(["a", "b", "c", "A", " a", None]), st.integers(0, 9))
+
+
+@SETTINGS
+@given(
+    target=st.lists(st.sampled_from(["a", "b", "d"]), unique=True),
+    patches=st.lists(ROW, max_size=12),
+)
+def test_upsert_equals_a_dictionary_merge(spark, target, patches):
+    from idlewatch import schemas
+    from idlewatch.operators import upsert
+
+    target_rows = [(k, 0, 1, False) for k in target]
+    patch_rows = [(seq, key, v, v + 1, v % 2 == 0) for seq, (key, v) in enumerate(patches)]
+    patch_rows += patch_rows[:2]
+    table = {k: (k, 0, 1, False) for k in target}
+    unkeyed = []
+    for seq, key, d, n, e in sorted(set(patch_rows)):
+        if key is None:
+            unkeyed.append((None, d, n, e))
+        else:
+            table[key] = (key, d, n, e)
+    expected = sorted(list(table.values()) + unkeyed, key=str)
+    got = upsert.upsert(
+        spark.createDataFrame(target_rows, schemas.SESSION_TABLE),
+        spark.createDataFrame(patch_rows, schemas.SESSION_PATCHES),
+        order="seq",
+    )
+    assert sorted((tuple(r) for r in got.collect()), key=str) == expected
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 30), KEYS, st.booleans()), min_size=1, max_size=40))
+def test_log_activity_equals_a_per_key_walk(spark, rows):
+    from idlewatch import schemas
+    from idlewatch.operators import changelog
+
+    log = {}
+    for batch, key, expired in rows:
+        log.setdefault((batch, key), expired)
+    data = [(b, k, 0, 1, e) for (b, k), e in log.items()]
+    data += data[:3]
+    per_batch = defaultdict(lambda: [0, 0, 0])
+    previous = {}
+    for (b, k), e in sorted(log.items()):
+        if e:
+            per_batch[b][2] += 1
+        elif k not in previous or previous[k]:
+            per_batch[b][0] += 1
+        else:
+            per_batch[b][1] += 1
+        previous[k] = e
+    expected, running = [], 0
+    for b in sorted(per_batch):
+        opened, extended, expired = per_batch[b]
+        running += opened - expired
+        expected.append((b, opened, extended, expired, running))
+    got = changelog.log_activity(spark.createDataFrame(data, schemas.SESSION_LOG))
+    assert sorted(tuple(r) for r in got.collect()) == expected
