@@ -172,3 +172,27 @@ def test_log_activity_equals_a_per_key_walk(spark, rows):
         expected.append((b, opened, extended, expired, running))
     got = changelog.log_activity(spark.createDataFrame(data, schemas.SESSION_LOG))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+@SETTINGS
+@given(
+    target=st.lists(st.sampled_from(["a", "b", "d", ""]), unique=True),
+    log=st.lists(st.tuples(st.integers(0, 20), KEYS, st.integers(0, 5)), max_size=30),
+)
+def test_merging_a_log_equals_applying_each_batch_in_order(spark, target, log):
+    from idlewatch import schemas
+    from idlewatch.operators import upsert
+
+    batches = {}
+    for batch, key, v in log:
+        batches.setdefault((batch, key), (batch, key, v, v + 1, v == 0))
+    rows = list(batches.values())
+    target_rows = [(k, 0, 1, False) for k in target]
+    table = {row[0]: row for row in target_rows}
+    for batch, key, d, n, e in sorted(rows):
+        table[key] = (key, d, n, e)
+    got = upsert.merge_latest(
+        spark.createDataFrame(target_rows, schemas.SESSION_TABLE),
+        spark.createDataFrame(rows + rows[:2], schemas.SESSION_LOG),
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(table.values())
