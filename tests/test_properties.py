@@ -196,3 +196,32 @@ def test_merging_a_log_equals_applying_each_batch_in_order(spark, target, log):
         spark.createDataFrame(rows + rows[:2], schemas.SESSION_LOG),
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(table.values())
+
+
+@SETTINGS
+@given(events=st.lists(EVENT, min_size=1, max_size=60), k=st.integers(1, 25))
+def test_session_lateness_equals_a_per_key_walk(spark, events, k):
+    rows, df = _events_df(spark, events)
+    per_key = defaultdict(lambda: defaultdict(list))
+    for key, ms, batch in rows:
+        per_key[key][batch].append(ms)
+    expected = []
+    for key, batches in per_key.items():
+        session = None
+        for b in sorted(batches):
+            lo = min(batches[b])
+            if session is None or b - session["last"] > k:
+                if session:
+                    expected.append(session)
+                session = {"id": key, "open": b, "start": lo, "earliest": lo, "late": 0}
+            else:
+                session["earliest"] = min(session["earliest"], lo)
+                session["late"] += lo < session["start"]
+            session["last"] = b
+        expected.append(session)
+    want = sorted(
+        (s["id"], s["open"], s["start"], s["earliest"], s["start"] - s["earliest"], s["late"])
+        for s in expected
+    )
+    got = timeouts.session_lateness(summaries.batch_summaries(df), k)
+    assert sorted(tuple(r) for r in got.collect()) == want
