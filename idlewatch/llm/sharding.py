@@ -89,7 +89,7 @@ def shard_documents(
     shards: int,
     row_overhead: int = 16,
     tolerance: float = 0.001,
-    rows_per_block: int = 2_000_000,
+    bytes_per_block: int = 128 << 20,
 ) -> DataFrame:
     """Put every row of ``docs`` in one of ``shards`` shards of near-equal bytes.
 
@@ -101,8 +101,8 @@ def shard_documents(
     repeat an id and its text share a shard. With fewer rows than shards some
     shards stay empty. An empty table gives an empty result.
 
-    A shard of over ``rows_per_block`` rows is numbered in blocks of about that
-    size, so no task sorts a whole shard.
+    A shard of over ``bytes_per_block`` is numbered in blocks of about that size, so
+    no task sorts a whole shard.
     """
     sized = docs.select(
         "doc_id",
@@ -113,8 +113,8 @@ def shard_documents(
     keys = materialize(sized.select("key", "size"), "shard_keys")
     splitters = find_splitters(keys, shards, tolerance)
     shard = reduce(add, [(F.col("key") > s).cast("int") for s in splitters], F.lit(0))
-    largest = keys.groupBy(shard.alias("shard")).count().agg(F.max("count")).first()[0] or 0
-    blocks = largest // rows_per_block + 1
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    blocks = total // shards // bytes_per_block + 1
     place = {"shard": shard, "block": F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")}
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
