@@ -92,7 +92,7 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     labels = spark.read.parquet(table_path(folder, "labels")).where(~is_held_out())
     rated = score_severity(docs, fit_severity(docs, labels))
-    return rated.withColumns({"held_out": is_held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
+    return rated.withColumns({"held_out": is_held_out(), "predicted": F.col("flagged").cast("int")}).drop("flagged")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

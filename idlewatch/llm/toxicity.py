@@ -22,7 +22,7 @@ from idlewatch.llm.words import as_text, slices, split_words
 from idlewatch.runtime import materialize
 
 _letters = re.compile(r"[^\W\d_]+").findall
-_PREFIXES = (4, 5, 6)
+_PREFIXES = range(4, 9)
 
 
 def terms_of(word: str) -> list[str]:
@@ -56,18 +56,20 @@ def term_presence(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray,
 
 @dataclass
 class SeverityModel:
-    """Terms with their weights, and the thresholds between grades in order."""
+    """Terms with their weights, the thresholds between grades in order, and the
+    probability of any toxicity from which on a document is flagged."""
 
     terms: dict[str, int]
     weights: np.ndarray
     thresholds: np.ndarray
+    cutoff: float = 0.5
 
     def at_least(self, position: np.ndarray) -> np.ndarray:
         """Per document the probability of each grade from 1 on, or a higher one."""
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - position[:, None], -30, 30)))
 
 
-def fit_ordinal(present: np.ndarray, grades: np.ndarray, levels: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(present: np.ndarray, grades: np.ndarray, levels: int, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ``levels`` ordered thresholds by Adam on the cumulative-link likelihood."""
     rows, width = present.shape
     # The first threshold and the logarithms of the gaps after it keep the order.
@@ -144,7 +146,19 @@ def fit_severity(
     else:
         levels = int(grades.max())
     weights, thresholds = fit_ordinal(present, np.maximum(grades, 0), levels)
-    return SeverityModel(numbers, weights, thresholds)
+    model = SeverityModel(numbers, weights, thresholds)
+    model.cutoff = _best_cutoff(model.at_least(present @ weights)[:, 0], grades > 0)
+    return model
+
+
+def _best_cutoff(scores: np.ndarray, toxic: np.ndarray) -> float:
+    """Halfway between neighbouring scores where the F1 of the flagged documents is best."""
+    order = np.argsort(-scores, kind="stable")
+    ranked, hits = scores[order], np.cumsum(toxic[order])
+    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    ends = np.append(ranked[1:] < ranked[:-1], True)
+    at = int(np.argmax(np.where(ends, f1, -1)))
+    return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -152,8 +166,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id,
     severity`` (from 0 to the highest grade), ``score`` (the probability of any
-    toxicity) and ``grade`` (how many thresholds the document has passed with a
-    probability of one half). Whole texts count; null and empty ones have no term.
+    toxicity), ``grade`` (how many thresholds the document has passed with a
+    probability of one half) and ``flagged`` (the score reaches the model's cutoff).
+    Whole texts count; null and empty ones have no term.
     """
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +178,10 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             np.add.at(position, rows, model.weights[terms])
             chance = model.at_least(position)
             columns = [chance.sum(axis=1), chance[:, 0], (chance >= 0.5).sum(axis=1).astype(np.int32)]
+            columns.append(chance[:, 0] >= model.cutoff)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "severity", "score", "grade"]
+                [batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "severity", "score", "grade", "flagged"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, severity double, score double, grade int")
+    schema = "doc_id long, severity double, score double, grade int, flagged boolean"
+    return docs.select("doc_id", "text").mapInArrow(rate, schema)
