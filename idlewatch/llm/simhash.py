@@ -189,7 +189,7 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = 4096) -> Data
     for each fingerprint it has seen, never all pairs. A block of over
     ``block_rows`` is cut into chunks that meet pairwise, each pair on its own.
     """
-    plan = plan_parts(_bit_pairs(prints), prints.count(), max_bits)
+    plan = plan_parts(_bit_pairs(prints), max(prints.count(), 2), max_bits)
     masks = []
     for part, threshold in plan:
         for free in combinations(part, threshold):
