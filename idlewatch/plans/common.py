@@ -98,10 +98,13 @@ def line_words(lines: DataFrame) -> DataFrame:
 
 
 def word_rows(raw: DataFrame, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
-    """Word occurrences of raw lines (batch or stream) as ``id, ms, batchId``."""
-    lines = valid_lines(raw)
+    """Word occurrences of raw lines (batch or stream) as ``id, ms, batchId``.
+
+    Needs only ``value`` and ``timestamp``; lines where either is null are left out.
+    """
+    lines = raw.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull())
     return lines.select(
-        F.explode(split_words("line")).alias("id"), epoch_ms("timestamp").alias("ms")
+        F.explode(split_words("value")).alias("id"), epoch_ms("timestamp").alias("ms")
     ).withColumn("batchId", batch_of("ms", batch_ms))
 
 

@@ -62,6 +62,14 @@ def run_to_end(
     return query
 
 
+def require_none_dropped(query: StreamingQuery) -> None:
+    """Fail if the watermark discarded rows of a job that must count all of them."""
+    operators = [o for progress in query.recentProgress for o in progress["stateOperators"]]
+    dropped = sum(o["numRowsDroppedByWatermark"] for o in operators)
+    if dropped:
+        raise RuntimeError(f"{dropped} late rows were dropped; use a longer watermark delay")
+
+
 def key_event_stream(
     spark: SparkSession,
     folder: str,
@@ -104,7 +112,8 @@ def _updates_to_folder(
 ) -> DataFrame:
     updates = sessionize_stream(events, timeout, WATERMARK_MS)
     sink = EpochSink(f"{out}/updates")
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
+    writer = updates.writeStream.outputMode("update").foreachBatch(sink)
+    require_none_dropped(run_to_end(writer, f"{out}/checkpoint"))
     return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
 
 
@@ -114,7 +123,7 @@ def _updates_to_table(
     table = SessionTable(spark, root, COMPACT_EVERY).create(reset)
     updates = sessionize_stream(events, timeout, WATERMARK_MS)
     writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert_batch)
-    run_to_end(writer, table.checkpoint)
+    require_none_dropped(run_to_end(writer, table.checkpoint))
     return table.read()
 
 

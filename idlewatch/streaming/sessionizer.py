@@ -115,7 +115,8 @@ def session_step(timeout: Timeout, delay_ms: int, live: bool):
         rows = []
         for b in sorted(parts):
             pn, plo, phi = parts[b]
-            if session is not None and b - session[3] > k:
+            # Live sessions end by the wall clock alone, however far the line time jumps.
+            if session is not None and not live and b - session[3] > k:
                 n, start, end, last = session
                 rows.append(_update_row(last + k, ident, n, start, end, True))
                 session = None

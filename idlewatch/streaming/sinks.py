@@ -3,9 +3,9 @@
 Every micro-batch is written with a single action (the batch is evaluated
 once) into ``<folder>/epoch=<id>/attempt=<uuid>``. Nothing is overwritten or
 deleted: a retried or replayed micro-batch writes a new attempt folder, and
-readers keep exactly one attempt per epoch. Files become visible only when
-the write job commits, so a failed attempt leaves nothing behind that a
-reader picks up. Re-applying a batch id therefore never changes what readers
+readers keep exactly one attempt per epoch. A commit moves its files one by
+one and then adds ``_SUCCESS``, so only folders that hold this marker count: an
+attempt or snapshot cut short by a crash is ignored and written again. Re-applying a batch id therefore never changes what readers
 see, and copies of input rows inside one batch are kept as they are.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from idlewatch.operators.upsert import latest_per_key, upsert
+from idlewatch.operators.upsert import latest_per_key
 from idlewatch.schemas import SESSION_LOG, SESSION_TABLE, TABLE_COLUMNS
 
 
@@ -44,18 +44,34 @@ class EpochSink:
         write_epoch(out, self.folder, epoch_id)
 
 
-def read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Rows of every epoch written to ``folder``, one attempt per epoch.
+def complete_folders(spark: SparkSession, folder: str, number: str) -> dict[int, str]:
+    """The first complete attempt below ``folder`` for each value of ``number``.
 
-    Adds the ``epoch`` column. An empty or missing folder gives no rows.
+    Empty if the folder is missing or holds no complete attempt.
     """
-    try:
-        raw = spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/epoch=*/attempt=*")
-    except AnalysisException:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number}=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for marker in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        path = marker.getPath().getParent().toString()
+        value = int(path.split(f"/{number}=")[1].split("/")[0])
+        found[value] = min(path, found.get(value, path))
+    return found
+
+
+def read_epochs(
+    spark: SparkSession, folder: str, schema: StructType, after: int = -1, upto: int | None = None
+) -> DataFrame:
+    """Rows of the epochs after ``after`` and up to ``upto``, one complete attempt per epoch.
+
+    Adds the ``epoch`` column. An empty or missing folder gives no rows. Files of
+    other epochs are not opened.
+    """
+    complete = complete_folders(spark, folder, "epoch")
+    paths = [p for e, p in sorted(complete.items()) if e > after and (upto is None or e <= upto)]
+    if not paths:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))
-    chosen = raw.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    kept = raw.join(chosen, ["epoch", "attempt"], "left_semi")
-    return kept.select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("epoch"))
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return rows.select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("epoch"))
 
 
 def _ordered(log: DataFrame) -> DataFrame:
@@ -95,7 +111,9 @@ class SessionTable:
     def _current_generation(self) -> int | None:
         try:
             gens = self.spark.read.text(f"{self.root}/generations")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         top = gens.agg(F.max(F.col("value").cast("bigint"))).first()[0]
         return int(top) if top is not None else None
@@ -133,33 +151,14 @@ class SessionTable:
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             self.compact(epoch_id)
 
-    def _latest_snapshot(self) -> tuple[int, str] | None:
-        """The newest snapshot's epoch and folder, from a file listing (no scan)."""
-        try:
-            files = self.spark.read.schema(SESSION_TABLE).parquet(self.snapshot_folder).inputFiles()
-        except AnalysisException:
-            return None
-        found = {}
-        for f in files:
-            upto = f.split("/upto=")[1].split("/")[0]
-            attempt = f.split("/attempt=")[1].split("/")[0]
-            found.setdefault(int(upto), set()).add(attempt)
-        if not found:
-            return None
-        upto = max(found)
-        return upto, f"{self.snapshot_folder}/upto={upto}/attempt={min(found[upto])}"
+    def _latest_snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
+        """Epoch and folder of the newest complete snapshot, at ``upto`` at the latest."""
+        found = complete_folders(self.spark, self.snapshot_folder, "upto")
+        return max(((e, p) for e, p in found.items() if upto is None or e <= upto), default=None)
 
     def read(self) -> DataFrame:
         """The table as it stands: one row per key."""
-        snapshot = self._latest_snapshot()
-        log = read_epochs(self.spark, self.log_folder, SESSION_LOG)
-        if snapshot is None:
-            return latest_per_key(_ordered(log), order="_order").select(*TABLE_COLUMNS)
-        upto, folder = snapshot
-        base = self.spark.read.schema(SESSION_TABLE).parquet(folder)
-        later = log.where(F.col("epoch") > F.lit(upto))
-        newer = latest_per_key(_ordered(later), order="_order").select(*TABLE_COLUMNS)
-        return upsert(base, newer)
+        return self.read_upto(None)
 
     def compact(self, upto_epoch: int) -> None:
         """Publish the table as of ``upto_epoch`` as a new snapshot folder."""
@@ -172,20 +171,14 @@ class SessionTable:
             f"{self.snapshot_folder}/upto={int(upto_epoch)}/attempt={attempt}"
         )
 
-    def read_upto(self, upto_epoch: int) -> DataFrame:
-        """The table after the epochs up to ``upto_epoch``."""
-        log = read_epochs(self.spark, self.log_folder, SESSION_LOG)
-        log = log.where(F.col("epoch") <= F.lit(int(upto_epoch)))
-        snapshot = self._latest_snapshot()
-        if snapshot is not None and snapshot[0] <= upto_epoch:
-            base = self.spark.read.schema(SESSION_TABLE).parquet(snapshot[1])
-            log = log.where(F.col("epoch") > F.lit(snapshot[0]))
-        else:
-            base = self.spark.createDataFrame([], SESSION_TABLE)
+    def read_upto(self, upto_epoch: int | None) -> DataFrame:
+        """The table after the epochs up to ``upto_epoch``, or after all of them."""
+        snapshot = self._latest_snapshot(upto_epoch)
+        after = snapshot[0] if snapshot else -1
+        log = read_epochs(self.spark, self.log_folder, SESSION_LOG, after, upto_epoch)
         newer = latest_per_key(_ordered(log), order="_order").select(*TABLE_COLUMNS)
-        return upsert(base, newer)
-
-
-def empty_table(spark: SparkSession) -> DataFrame:
-    """An empty session table with its fixed schema."""
-    return spark.createDataFrame([], SESSION_TABLE)
+        if snapshot is None:
+            return newer
+        # Keys are unique on both sides, so the newer row replaces the older whole.
+        base = self.spark.read.schema(SESSION_TABLE).parquet(snapshot[1]).select(*TABLE_COLUMNS)
+        return base.join(newer.select("id"), "id", "left_anti").select(*TABLE_COLUMNS).unionByName(newer)

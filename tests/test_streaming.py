@@ -205,3 +205,19 @@ def test_text_lines_are_stamped_on_arrival(spark):
     got = spark.read.parquet(f"{out}/e")
     assert sorted(r.sessionId for r in got.collect()) == ["", "", "a", "b", "x", "y"]
     assert got.where(F.col("timestamp").isNull()).count() == 0
+
+
+def test_table_survives_writes_cut_short(spark, tmp_path):
+    """A crash is imitated by removing the marker and a data file from what was written."""
+    rows = lambda n: spark.createDataFrame([(0, f"k{i}", 0, n, False) for i in range(8)], schemas.SESSION_LOG)
+    table = SessionTable(spark, str(tmp_path / "t")).create()
+    table.upsert_batch(rows(1), 0)
+    table.compact(0)
+    table.upsert_batch(rows(2).limit(3), 1)
+    for folder in [*tmp_path.glob("t/*/snapshot/*/*"), *tmp_path.glob("t/*/log/epoch=1/*")]:
+        (folder / "_SUCCESS").unlink()
+        next(folder.glob("part-*")).unlink()
+    assert sorted(r.numEvents for r in table.read().collect()) == [1] * 8
+    table.upsert_batch(rows(2).limit(3), 1)
+    table.compact(1)
+    assert sorted(r.numEvents for r in table.read().collect()) == [1] * 5 + [2] * 3
