@@ -72,6 +72,10 @@ class SeverityModel:
 def fit_ordinal(present: np.ndarray, grades: np.ndarray, levels: int, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ``levels`` ordered thresholds by Adam on the cumulative-link likelihood."""
     rows, width = present.shape
+    # Most documents have no term at all; equal rows are fitted once, by their number.
+    distinct, times = np.unique(np.column_stack([present, grades]), axis=0, return_counts=True)
+    present, grades = distinct[:, :-1].astype(np.float32), distinct[:, -1].astype(np.int64)
+    share_of_rows = times / rows
     # The first threshold and the logarithms of the gaps after it keep the order.
     params = np.concatenate([np.zeros(width), [2.0], np.zeros(levels - 1)])
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -79,13 +83,13 @@ def fit_ordinal(present: np.ndarray, grades: np.ndarray, levels: int, steps: int
         weights, gaps = params[:width], np.exp(params[width + 1 :])
         bounds = params[width] + np.concatenate([[0.0], np.cumsum(gaps)])
         edges = np.concatenate([[-30.0], bounds, [60.0]])
-        position = present @ weights
+        position = present @ weights.astype(present.dtype)
         below, above = (1 / (1 + np.exp(-np.clip(edges[grades + k] - position, -30, 30))) for k in (0, 1))
         share = np.maximum(above - below, 1e-9)
-        low, high = below * (1 - below) / share / rows, above * (1 - above) / share / rows
+        low, high = (p * (1 - p) / share * share_of_rows for p in (below, above))
         slope_bounds = np.array([low[grades == k + 1].sum() - high[grades == k].sum() for k in range(levels)])
         later = np.cumsum(slope_bounds[::-1])[::-1]
-        slope = np.concatenate([present.T @ (high - low) + 1e-4 * weights, later[:1], later[1:] * gaps])
+        slope = np.concatenate([present.T @ (high - low).astype(present.dtype) + 1e-4 * weights, later[:1], later[1:] * gaps])
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         params = params - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
