@@ -9,6 +9,10 @@ has a checkpoint, so a stopped job restarted on the same folders resumes where
 it stopped, and the sinks are idempotent, so a re-applied micro-batch changes
 nothing. Output folders are new folders below the shared checkpoint folder
 unless given.
+
+The sessionizer jobs count every row: one that comes later than ``watermark_ms``
+behind the newest batch clock makes them fail. A longer delay keeps such rows
+and does not postpone expiry.
 """
 
 from __future__ import annotations
@@ -46,30 +50,38 @@ WATERMARK_MS = 10_000
 GAP_MS = 180_000
 # Publish a compacted snapshot of a streamed session table every hour of 10 s batches.
 COMPACT_EVERY = 360
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def run_to_end(
-    writer: DataStreamWriter, checkpoint: str, name: str | None = None
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None, count_all: bool = False
 ) -> StreamingQuery:
-    """Run a streaming query over everything available now, then stop; return the query."""
+    """Run a streaming query over everything available now, then stop; return the query.
+
+    With ``count_all`` the run fails if the watermark discarded any row.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    query.awaitTermination()
+    # Spark keeps the reports of the last micro-batches only, so they are read as they come.
+    dropped: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(5)
+        for progress in query.recentProgress:
+            late = sum(o["numRowsDroppedByWatermark"] for o in progress["stateOperators"])
+            dropped[progress["batchId"]] = max(late, dropped.get(progress["batchId"], 0))
     if query.exception() is not None:
         raise query.exception()
+    if count_all and any(dropped.values()):
+        raise RuntimeError(
+            f"{sum(dropped.values())} late rows were dropped; "
+            "start again on a new output with a longer watermark delay"
+        )
     return query
 
 
-def require_none_dropped(query: StreamingQuery) -> None:
-    """Fail if the watermark discarded rows of a job that must count all of them."""
-    operators = [o for progress in query.recentProgress for o in progress["stateOperators"]]
-    dropped = sum(o["numRowsDroppedByWatermark"] for o in operators)
-    if dropped:
-        raise RuntimeError(f"{dropped} late rows were dropped; use a longer watermark delay")
-
-
 def key_event_stream(
     spark: SparkSession,
     folder: str,
@@ -109,21 +121,27 @@ def _updates_to_folder(
     events: DataFrame,
     timeout: Timeout,
     out: str,
+    watermark_ms: int,
 ) -> DataFrame:
-    updates = sessionize_stream(events, timeout, WATERMARK_MS)
+    updates = sessionize_stream(events, timeout, watermark_ms)
     sink = EpochSink(f"{out}/updates")
     writer = updates.writeStream.outputMode("update").foreachBatch(sink)
-    require_none_dropped(run_to_end(writer, f"{out}/checkpoint"))
+    run_to_end(writer, f"{out}/checkpoint", count_all=True)
     return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
 
 
 def _updates_to_table(
-    spark: SparkSession, events: DataFrame, timeout: Timeout, root: str, reset: bool
+    spark: SparkSession,
+    events: DataFrame,
+    timeout: Timeout,
+    root: str,
+    reset: bool,
+    watermark_ms: int,
 ) -> DataFrame:
     table = SessionTable(spark, root, COMPACT_EVERY).create(reset)
-    updates = sessionize_stream(events, timeout, WATERMARK_MS)
+    updates = sessionize_stream(events, timeout, watermark_ms)
     writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert_batch)
-    require_none_dropped(run_to_end(writer, table.checkpoint))
+    run_to_end(writer, table.checkpoint, count_all=True)
     return table.read()
 
 
@@ -133,11 +151,12 @@ def stream_session_updates(
     out: str | None = None,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Per micro-batch, one update for each key with data or a timeout (update mode)."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "session_updates")
-    return _updates_to_folder(spark, key_event_stream(spark, folder, LIVE, *source), LIVE, out)
+    return _updates_to_folder(spark, key_event_stream(spark, folder, LIVE, *source), LIVE, out, watermark_ms)
 
 
 def stream_session_table(
@@ -147,12 +166,13 @@ def stream_session_table(
     reset: bool = False,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Keyed events through the sessionizer, every micro-batch upserted into the session table."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "session_table")
     events = key_event_stream(spark, folder, LIVE, *source)
-    return _updates_to_table(spark, events, LIVE, root, reset)
+    return _updates_to_table(spark, events, LIVE, root, reset, watermark_ms)
 
 
 def stream_closed_sessions(
@@ -161,14 +181,16 @@ def stream_closed_sessions(
     out: str | None = None,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Append every session, once it times out, to a history table of closed sessions."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "closed_sessions")
-    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, *source), LIVE, WATERMARK_MS)
+    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, *source), LIVE, watermark_ms)
     closed = updates.where(F.col("expired")).select("batchId", "id", "durationMs", "numEvents")
     sink = EpochSink(f"{out}/history")
-    run_to_end(closed.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
+    writer = closed.writeStream.outputMode("update").foreachBatch(sink)
+    run_to_end(writer, f"{out}/checkpoint", count_all=True)
     schema = schemas.SESSION_LOG
     history = read_epochs(spark, f"{out}/history", schema.__class__(schema.fields[:4]))
     return history.drop("epoch")
@@ -180,11 +202,12 @@ def word_session_updates(
     out: str | None = None,
     file_glob: str = "line_feed*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """The word change stream: per 10 s batch, an update per word with data or a timeout."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "word_updates")
-    return _updates_to_folder(spark, word_stream(spark, folder, *source), LIVE, out)
+    return _updates_to_folder(spark, word_stream(spark, folder, *source), LIVE, out, watermark_ms)
 
 
 def word_session_stream(
@@ -194,11 +217,12 @@ def word_session_stream(
     reset: bool = False,
     file_glob: str = "line_feed*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Lines to per-word sessions, each 10 s batch upserted into the one-row-per-word table."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "word_table")
-    return _updates_to_table(spark, word_stream(spark, folder, *source), LIVE, root, reset)
+    return _updates_to_table(spark, word_stream(spark, folder, *source), LIVE, root, reset, watermark_ms)
 
 
 def visit_session_stream(
@@ -208,11 +232,12 @@ def visit_session_stream(
     reset: bool = False,
     file_glob: str = "events*.parquet",
     max_files_per_trigger: int | None = None,
+    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Shared events with hourly batches and a six-hour timeout, upserted per batch."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "visit_table")
-    return _updates_to_table(spark, visit_stream(spark, folder, *source), HOURLY, root, reset)
+    return _updates_to_table(spark, visit_stream(spark, folder, *source), HOURLY, root, reset, watermark_ms)
 
 
 def stream_upsert_sink(
@@ -224,7 +249,7 @@ def stream_upsert_sink(
 ) -> DataFrame:
     """Stream the change log and upsert every batch into the session table."""
     root = table or fresh_dir(spark, "log_table")
-    session_table = SessionTable(spark, root, COMPACT_EVERY).create()
+    session_table = SessionTable(spark, root, COMPACT_EVERY, by_batch=True).create()
     log = stream_table(spark, folder, schemas.SESSION_LOG, file_glob, max_files_per_trigger)
     writer = log.writeStream.outputMode("append").foreachBatch(session_table.upsert_batch)
     run_to_end(writer, session_table.checkpoint)
@@ -243,7 +268,13 @@ def _gap_sessions_to_folder(
         .format("parquet")
         .option("path", f"{out}/sessions")
     )
-    run_to_end(writer, f"{out}/checkpoint")
+    # Sessions of a key are merged within each task before the shuffle, which spreads a hot key.
+    before = spark.conf.get(MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        run_to_end(writer, f"{out}/checkpoint")
+    finally:
+        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
     return spark.read.parquet(f"{out}/sessions")
 
 
@@ -302,14 +333,15 @@ def start_session_stream(
     trigger: str = "10 seconds",
     query_name: str | None = None,
     live: bool = True,
+    watermark_ms: int = WATERMARK_MS,
 ) -> StreamingQuery:
     """Start the sessionizer on a stream of ``id, ms, batchId`` rows and upsert into ``table``.
 
     Runs a micro-batch every ``trigger`` until stopped and returns the running
     query. ``live`` selects wall-clock expiry; otherwise sessions expire on
-    the batch clock, as in replays.
+    the batch clock, as in replays, and rows later than ``watermark_ms`` are dropped.
     """
-    updates = sessionize_stream(events, timeout, WATERMARK_MS, live=live)
+    updates = sessionize_stream(events, timeout, watermark_ms, live=live)
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(table.upsert_batch)

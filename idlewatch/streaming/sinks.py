@@ -1,12 +1,13 @@
 """Idempotent micro-batch sinks for ``foreachBatch`` and their readers.
 
 Every micro-batch is written with a single action (the batch is evaluated
-once) into ``<folder>/epoch=<id>/attempt=<uuid>``. Nothing is overwritten or
-deleted: a retried or replayed micro-batch writes a new attempt folder, and
-readers keep exactly one attempt per epoch. A commit moves its files one by
-one and then adds ``_SUCCESS``, so only folders that hold this marker count: an
-attempt or snapshot cut short by a crash is ignored and written again. Re-applying a batch id therefore never changes what readers
-see, and copies of input rows inside one batch are kept as they are.
+once) into ``<folder>/block=<id / 1000>/epoch=<id>/attempt=<uuid>``. Nothing is
+overwritten or deleted: a retried or replayed micro-batch writes a new attempt
+folder, and readers keep exactly one attempt per epoch. A commit moves its files
+one by one and then adds ``_SUCCESS``, so only folders that hold this marker
+count: an attempt or snapshot cut short by a crash is ignored and written again.
+Re-applying a micro-batch therefore never changes what readers see, and copies
+of input rows inside one are kept as they are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from idlewatch.operators.upsert import latest_per_key
-from idlewatch.schemas import SESSION_LOG, SESSION_TABLE, TABLE_COLUMNS
+from idlewatch.schemas import SESSION_LOG, TABLE_COLUMNS
+
+# Epochs are filed in blocks, so that a reader lists only the recent ones.
+_BLOCK = 1000
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
@@ -29,7 +33,8 @@ def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
     them as strings.
     """
     attempt = "a" + uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{folder}/epoch={int(epoch_id)}/attempt={attempt}")
+    epoch = f"block={int(epoch_id) // _BLOCK}/epoch={int(epoch_id)}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{epoch}/attempt={attempt}")
 
 
 class EpochSink:
@@ -44,18 +49,12 @@ class EpochSink:
         write_epoch(out, self.folder, epoch_id)
 
 
-def complete_folders(spark: SparkSession, folder: str, number: str) -> dict[int, str]:
-    """The first complete attempt below ``folder`` for each value of ``number``.
-
-    Empty if the folder is missing or holds no complete attempt.
-    """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number}=*/attempt=*/_SUCCESS")
-    found: dict[int, str] = {}
-    for marker in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
-        path = marker.getPath().getParent().toString()
-        value = int(path.split(f"/{number}=")[1].split("/")[0])
-        found[value] = min(path, found.get(value, path))
-    return found
+def _numbered(spark: SparkSession, pattern: str, name: str) -> list[tuple[int, str]]:
+    """Paths that match ``pattern``, in order, each with the number in its part ``name=<number>``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    paths = [status.getPath().toString() for status in found]
+    return sorted((int(p.rsplit(f"/{name}=", 1)[1].split("/")[0]), p) for p in paths)
 
 
 def read_epochs(
@@ -64,26 +63,20 @@ def read_epochs(
     """Rows of the epochs after ``after`` and up to ``upto``, one complete attempt per epoch.
 
     Adds the ``epoch`` column. An empty or missing folder gives no rows. Files of
-    other epochs are not opened.
+    other epochs are not opened, and blocks that end before ``after`` not listed.
     """
-    complete = complete_folders(spark, folder, "epoch")
-    paths = [p for e, p in sorted(complete.items()) if e > after and (upto is None or e <= upto)]
+    attempts: dict[int, str] = {}
+    for block, path in _numbered(spark, f"{folder}/block=*", "block"):
+        if block >= (after + 1) // _BLOCK:
+            for epoch, marker in _numbered(spark, f"{path}/epoch=*/attempt=*/_SUCCESS", "epoch"):
+                attempts.setdefault(epoch, marker.removesuffix("/_SUCCESS"))
+    paths = [p for e, p in attempts.items() if e > after and (upto is None or e <= upto)]
     if not paths:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))
     rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
     return rows.select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("epoch"))
 
 
-def _ordered(log: DataFrame) -> DataFrame:
-    """Add ``_order = (epoch, batchId)``: later micro-batches win, then later batches.
-
-    The epoch comes first because one batch can be split across micro-batches
-    (its later part carries the larger running values). A struct order makes
-    this aggregation sort based; compaction bounds how much it reads.
-    """
-    return log.withColumn("_order", F.struct("epoch", "batchId"))
-
-
 class SessionTable:
     """A one-row-per-key session table upserted by micro-batches (merge on read).
 
@@ -94,18 +87,25 @@ class SessionTable:
     checkpoint). A reset starts a new generation with an empty table and a new
     checkpoint; earlier generations stay untouched.
 
-    Reading takes the newest snapshot and, per key, the update with the
-    largest ``(epoch, batchId)`` among the epochs after it: exactly what
-    merging every batch in order into an empty table leaves (matched rows
-    replaced whole, new keys inserted, nothing deleted). Compaction bounds
-    that read: every ``compact_every`` epochs the sink publishes a new
-    snapshot into a new folder, so no path being read is ever rewritten.
+    Reading takes the newest snapshot and, per key, the latest update among the
+    epochs after it: exactly what merging every batch in order into an empty
+    table leaves (matched rows replaced whole, new keys inserted, nothing
+    deleted). Compaction bounds that read: every ``compact_every`` epochs the
+    sink publishes a new snapshot into a new folder, so no path being read is
+    ever rewritten.
+
+    The latest update is the one with the largest ``(epoch, batchId)``: a batch
+    of a live sessionizer can be split across micro-batches, whose later part
+    carries the larger running values. With ``by_batch`` it is the one with the
+    largest ``batchId`` alone, so an old batch that is delivered again in a later
+    micro-batch changes nothing; open such a table with ``by_batch`` each time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0, by_batch: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = int(compact_every)
+        self.by_batch = by_batch
         self.generation = self._current_generation()
 
     def _current_generation(self) -> int | None:
@@ -153,32 +153,42 @@ class SessionTable:
 
     def _latest_snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
         """Epoch and folder of the newest complete snapshot, at ``upto`` at the latest."""
-        found = complete_folders(self.spark, self.snapshot_folder, "upto")
-        return max(((e, p) for e, p in found.items() if upto is None or e <= upto), default=None)
+        for epoch, path in reversed(_numbered(self.spark, f"{self.snapshot_folder}/upto=*", "upto")):
+            if upto is None or epoch <= upto:
+                complete = _numbered(self.spark, f"{path}/attempt=*/_SUCCESS", "upto")
+                if complete:
+                    return epoch, complete[0][1].removesuffix("/_SUCCESS")
+        return None
 
     def read(self) -> DataFrame:
         """The table as it stands: one row per key."""
-        return self.read_upto(None)
+        return self._as_of(None).select(*TABLE_COLUMNS)
 
     def compact(self, upto_epoch: int) -> None:
         """Publish the table as of ``upto_epoch`` as a new snapshot folder."""
         snapshot = self._latest_snapshot()
         if snapshot is not None and snapshot[0] >= upto_epoch:
             return
-        table = self.read_upto(upto_epoch)
         attempt = "a" + uuid.uuid4().hex
-        table.write.mode("errorifexists").parquet(
+        self._as_of(upto_epoch).write.mode("errorifexists").parquet(
             f"{self.snapshot_folder}/upto={int(upto_epoch)}/attempt={attempt}"
         )
 
-    def read_upto(self, upto_epoch: int | None) -> DataFrame:
-        """The table after the epochs up to ``upto_epoch``, or after all of them."""
+    def _as_of(self, upto_epoch: int | None) -> DataFrame:
+        """The table after the epochs up to ``upto_epoch`` or all, with each row's ``batchId``."""
         snapshot = self._latest_snapshot(upto_epoch)
         after = snapshot[0] if snapshot else -1
         log = read_epochs(self.spark, self.log_folder, SESSION_LOG, after, upto_epoch)
-        newer = latest_per_key(_ordered(log), order="_order").select(*TABLE_COLUMNS)
+        values = [c for c in SESSION_LOG.fieldNames() if c != "id"]
+        # A struct order makes the aggregation sort based; compaction bounds how much it reads.
+        order = F.col("batchId") if self.by_batch else F.struct("epoch", "batchId")
+        newer = latest_per_key(log.withColumn("_order", order), order="_order", values=values)
         if snapshot is None:
             return newer
-        # Keys are unique on both sides, so the newer row replaces the older whole.
-        base = self.spark.read.schema(SESSION_TABLE).parquet(snapshot[1]).select(*TABLE_COLUMNS)
-        return base.join(newer.select("id"), "id", "left_anti").select(*TABLE_COLUMNS).unionByName(newer)
+        # Keys are unique on both sides, so the later row replaces the earlier whole.
+        base = self.spark.read.schema(SESSION_LOG).parquet(snapshot[1]).select("id", *values)
+        if self.by_batch:
+            kept = base.select(F.col("id").alias("_id"), F.col("batchId").alias("_batch"))
+            overtaken = (F.col("id") == F.col("_id")) & (F.col("_batch") > F.col("batchId"))
+            newer = newer.join(kept, overtaken, "left_anti")
+        return base.join(newer.select("id"), "id", "left_anti").unionByName(newer)

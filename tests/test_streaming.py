@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from idlewatch import schemas
@@ -214,10 +216,110 @@ def test_table_survives_writes_cut_short(spark, tmp_path):
     table.upsert_batch(rows(1), 0)
     table.compact(0)
     table.upsert_batch(rows(2).limit(3), 1)
-    for folder in [*tmp_path.glob("t/*/snapshot/*/*"), *tmp_path.glob("t/*/log/epoch=1/*")]:
+    for folder in [*tmp_path.glob("t/*/snapshot/*/*"), *tmp_path.glob("t/*/log/*/epoch=1/*")]:
         (folder / "_SUCCESS").unlink()
         next(folder.glob("part-*")).unlink()
     assert sorted(r.numEvents for r in table.read().collect()) == [1] * 8
     table.upsert_batch(rows(2).limit(3), 1)
     table.compact(1)
     assert sorted(r.numEvents for r in table.read().collect()) == [1] * 5 + [2] * 3
+
+
+def _wait_for(table, wanted, seconds=90):
+    """Poll a streamed table until ``wanted`` holds for its rows by id."""
+    end = time.monotonic() + seconds
+    while time.monotonic() < end:
+        rows = {r.id: r for r in table.read().collect()}
+        if wanted(rows):
+            return rows
+        time.sleep(0.5)
+    raise AssertionError(f"not reached in {seconds} s: {rows}")
+
+
+def test_text_lines_become_live_sessions_that_expire(spark, tmp_path):
+    from idlewatch.operators.timeouts import Timeout
+    from idlewatch.plans.common import word_rows
+    from idlewatch.plans.streams import start_session_stream
+    from idlewatch.sources.tables import stream_lines
+
+    src = tmp_path / "lines"
+    src.mkdir()
+    (src / "1.txt").write_text("tea milk\ntea\n")
+    table = SessionTable(spark, str(tmp_path / "table")).create()
+    words = word_rows(stream_lines(spark, "text", path=str(src)), 1000)
+    query = start_session_stream(words, table, Timeout(1000, 4000), trigger="1 second")
+    try:
+        rows = _wait_for(table, lambda rows: rows and all(r.expired for r in rows.values()))
+        assert {k: r.numEvents for k, r in rows.items()} == {"tea": 2, "milk": 1}
+        (src / "2.txt").write_text("tea\n")
+        rows = _wait_for(table, lambda rows: not rows["tea"].expired)
+        assert rows["tea"].numEvents == 1 and rows["milk"].expired
+    finally:
+        query.stop()
+
+
+def test_live_sessions_outlast_jumps_of_line_time(spark, tmp_path):
+    from idlewatch.plans.streams import start_session_stream, word_stream
+
+    src = tmp_path / "lines"
+    src.mkdir()
+    table = SessionTable(spark, str(tmp_path / "table")).create()
+    query = None
+    try:
+        for n in (1, 2):
+            lines = {"value": ["tea"], "timestamp": pa.array([T0 + dt.timedelta(hours=n)], pa.timestamp("us", tz="UTC"))}
+            pq.write_table(pa.table(lines), src / f"line_feed-{n}.parquet")
+            query = query or start_session_stream(word_stream(spark, str(src)), table, trigger="1 second")
+            rows = _wait_for(table, lambda rows: "tea" in rows and rows["tea"].numEvents == n)
+    finally:
+        query.stop()
+    assert (rows["tea"].durationMs, rows["tea"].expired) == (3_600_000, False)
+
+
+def test_late_rows_count_or_stop_the_job(spark, tmp_path):
+    from idlewatch.plans.streams import stream_session_table
+
+    src = tmp_path / "events"
+    src.mkdir()
+    at = [0, 100, 200, 210, 150]
+    rows = [(i, "a", T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=s)) for i, s in enumerate(at)]
+    for n, part in enumerate([rows[:3], rows[3:4], rows[4:]]):
+        _write_events(src, f"key_events-{n}.parquet", part)
+        os.utime(src / f"key_events-{n}.parquet", (1000 + n, 1000 + n))
+    kept = stream_session_table(
+        spark, str(src), str(tmp_path / "kept"), max_files_per_trigger=1, watermark_ms=120_000
+    )
+    assert _collect(kept) == [("a", 210_000, 5, False)]
+    with pytest.raises(RuntimeError, match="1 late rows"):
+        stream_session_table(spark, str(src), str(tmp_path / "lost"), max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_an_old_batch_delivered_again_changes_nothing(spark, tmp_path, compacted):
+    table = SessionTable(spark, str(tmp_path / "t"), by_batch=True).create()
+    old = spark.createDataFrame([(5, "a", 0, 1, False), (5, "b", 0, 1, False)], schemas.SESSION_LOG)
+    table.upsert_batch(old, 0)
+    table.upsert_batch(spark.createDataFrame([(9, "a", 4000, 7, False)], schemas.SESSION_LOG), 1)
+    if compacted:
+        table.compact(1)
+    table.upsert_batch(old, 2)
+    expected = [("a", 4000, 7, False), ("b", 0, 1, False)]
+    assert _collect(table.read()) == expected
+    table.compact(2)
+    assert _collect(table.read()) == expected
+
+
+def test_streamed_gap_sessions_merge_before_the_shuffle(spark, tmp_path, monkeypatch):
+    from idlewatch.plans import streams
+
+    plans = []
+    run = streams.run_to_end
+
+    def keep_plan(*args):
+        plans.append(run(*args)._jsq.explainInternal(False))
+
+    monkeypatch.setattr(streams, "run_to_end", keep_plan)
+    _write_events(tmp_path, "key_events.parquet", _sample_rows())
+    streams.stream_gap_sessions(spark, str(tmp_path), str(tmp_path / "out"))
+    shuffle = plans[0].index("Exchange hashpartitioning")
+    assert "MergingSessions" in plans[0][shuffle:]
