@@ -47,9 +47,13 @@ class Timeout:
         return self.timeout_ms // self.batch_ms + 1
 
 
-def last_batch(summaries: DataFrame) -> Column:
-    """The last batch with data, as a scalar subquery column."""
-    return summaries.agg(F.max("batchId")).scalar()
+def last_batch(clock: DataFrame) -> Column:
+    """The last batch with data, as a scalar subquery column.
+
+    ``clock`` is any frame whose largest ``batchId`` is that batch: the batch
+    summaries, or rows that are cheaper to read again than those.
+    """
+    return clock.agg(F.max("batchId")).scalar()
 
 
 def session_progress(summaries: DataFrame, timeout_batches: int) -> DataFrame:
@@ -108,14 +112,16 @@ def _with_expiry(progress: DataFrame, k: int, last: Column) -> DataFrame:
     return progress.withColumn("expiryBatch", F.when(due, F.col("batchId") + F.lit(k)))
 
 
-def changelog(summaries: DataFrame, timeout_batches: int) -> DataFrame:
+def changelog(
+    summaries: DataFrame, timeout_batches: int, clock: DataFrame | None = None
+) -> DataFrame:
     """Every update the sessionizer emits: ``batchId, id, durationMs, numEvents, expired``.
 
     One row per batch and key with data, plus one expiry row per session that
     times out; expiry rows repeat the session's last values.
     """
     k = int(timeout_batches)
-    progress = _with_expiry(session_progress(summaries, k), k, last_batch(summaries))
+    progress = _with_expiry(session_progress(summaries, k), k, last_batch(summaries if clock is None else clock))
     num = checked_int("numEvents", "numEvents")
     live = F.struct(
         F.col("batchId").alias("batchId"),
@@ -138,14 +144,16 @@ def changelog(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     return rows.select("u.batchId", "id", "u.durationMs", "u.numEvents", "u.expired")
 
 
-def session_history(summaries: DataFrame, timeout_batches: int) -> DataFrame:
+def session_history(
+    summaries: DataFrame, timeout_batches: int, clock: DataFrame | None = None
+) -> DataFrame:
     """One row per session with its final values.
 
     ``id, openBatch, lastBatch, expiryBatch, startMs, durationMs, numEvents``;
     ``expiryBatch`` is null for a session still open after the last batch.
     """
     k = int(timeout_batches)
-    last = last_batch(summaries)
+    last = last_batch(summaries if clock is None else clock)
     progress = session_progress(summaries, k)
     return progress.where("isLast").select(
         "id",
@@ -160,7 +168,9 @@ def session_history(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     )
 
 
-def session_table(summaries: DataFrame, timeout_batches: int) -> DataFrame:
+def session_table(
+    summaries: DataFrame, timeout_batches: int, clock: DataFrame | None = None
+) -> DataFrame:
     """The one-row-per-key table that upserting every update in order leaves.
 
     Each key keeps the values of its last session, flagged ``expired`` when
@@ -168,7 +178,7 @@ def session_table(summaries: DataFrame, timeout_batches: int) -> DataFrame:
     key's last progress row already holds its final update.
     """
     k = int(timeout_batches)
-    last = last_batch(summaries)
+    last = last_batch(summaries if clock is None else clock)
     progress = session_progress(summaries, k)
     return progress.where("isFinal").select(
         "id",
@@ -218,14 +228,16 @@ def key_session_stats(history: DataFrame) -> DataFrame:
     )
 
 
-def session_activity(summaries: DataFrame, timeout_batches: int) -> DataFrame:
+def session_activity(
+    summaries: DataFrame, timeout_batches: int, clock: DataFrame | None = None
+) -> DataFrame:
     """Per batch with data or expiry: ``batchId, opened, extended, expired, open``.
 
     ``open`` is the number of sessions open after the batch: opened minus
     expired, summed over all batches up to this one.
     """
     k = int(timeout_batches)
-    progress = _with_expiry(session_progress(summaries, k), k, last_batch(summaries))
+    progress = _with_expiry(session_progress(summaries, k), k, last_batch(summaries if clock is None else clock))
     opens = F.col("batchId") == F.col("openBatch")
     here = F.struct(
         F.col("batchId").alias("batchId"),

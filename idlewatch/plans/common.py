@@ -97,6 +97,13 @@ def line_words(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_clock(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
+    """The ``batchId`` of every line of the ``line_feed`` table that holds a word."""
+    lines = read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
+    with_word = lines.where(F.col("timestamp").isNotNull() & (F.size(split_words("value")) > 0))
+    return with_word.select(batch_of(epoch_ms("timestamp"), batch_ms).alias("batchId"))
+
+
 def word_rows(raw: DataFrame, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
     """Word occurrences of raw lines (batch or stream) as ``id, ms, batchId``.
 
@@ -114,6 +121,10 @@ def word_occurrences(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATC
     return word_rows(raw, batch_ms)
 
 
+def _document_ms() -> Column:
+    return F.lit(DOCUMENT_EPOCH_MS) + F.col("doc_id") * F.lit(DOCUMENT_STEP_MS)
+
+
 def document_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words of the shared documents: ``doc_id, line, position, sessionId, ms``."""
     docs = read_table(spark, table_path(folder, "documents"), DOCUMENTS)
@@ -121,15 +132,21 @@ def document_words(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.posexplode(line_pieces("text")).alias("line", "text"),
     )
-    stamp = F.lit(DOCUMENT_EPOCH_MS) + F.col("doc_id") * F.lit(DOCUMENT_STEP_MS)
     return lines.select(
         "doc_id",
         "line",
         F.posexplode(split_words("text")).alias("position", "sessionId"),
-        stamp.alias("ms"),
+        _document_ms().alias("ms"),
     )
 
 
+def document_clock(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
+    """The ``batchId`` of every document that holds a word."""
+    docs = read_table(spark, table_path(folder, "documents"), DOCUMENTS)
+    with_word = docs.where(F.exists(line_pieces("text"), lambda line: F.size(split_words(line)) > 0))
+    return with_word.select(batch_of(_document_ms(), batch_ms).alias("batchId"))
+
+
 def document_occurrences(spark: SparkSession, folder: str, batch_ms: int = LIVE_BATCH_MS) -> DataFrame:
     """Document words as ``id, ms, batchId``."""
     words = document_words(spark, folder)

@@ -15,6 +15,7 @@ from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import (
     LIVE_BATCH_MS,
     LIVE_TIMEOUT_MS,
+    document_clock,
     document_occurrences,
     document_words,
     write_table,
@@ -52,4 +53,5 @@ def document_word_totals(spark: SparkSession, folder: str) -> DataFrame:
 def document_word_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-word session table with 10 s batches and a 180 s timeout, written as a table."""
     sums = summaries.batch_summaries(document_occurrences(spark, folder, LIVE.batch_ms))
-    return write_table(spark, timeouts.session_table(sums, LIVE.batches), "document_word_sessions")
+    table = timeouts.session_table(sums, LIVE.batches, document_clock(spark, folder))
+    return write_table(spark, table, "document_word_sessions")

@@ -8,6 +8,8 @@ clock of 10 s micro-batches; sessions time out after 180 s.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch import schemas
@@ -17,6 +19,7 @@ from idlewatch.plans.common import (
     LIVE_BATCH_MS,
     LIVE_TIMEOUT_MS,
     bad_lines,
+    line_clock,
     line_words,
     valid_lines,
     word_occurrences,
@@ -53,8 +56,10 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "line_feed"), schemas.LINE_FEED)
 
 
-def _summaries(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.batch_summaries(word_occurrences(spark, folder, LIVE.batch_ms))
+def _with_timeouts(operator: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    """Apply an operator on batch summaries; the last batch comes from the lines, not their words."""
+    sums = summaries.batch_summaries(word_occurrences(spark, folder, LIVE.batch_ms))
+    return operator(sums, LIVE.batches, line_clock(spark, folder))
 
 
 def read_line_feed(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -88,21 +93,21 @@ def word_gap_sessions(spark: SparkSession, folder: str, gap_ms: int = GAP_MS) ->
 
 def word_changelog_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The word change stream the live job would have emitted, written as a table."""
-    log = timeouts.changelog(_summaries(spark, folder), LIVE.batches)
+    log = _with_timeouts(timeouts.changelog, spark, folder)
     return write_table(spark, log, "word_changelog")
 
 
 def word_session_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The per-word session table the streaming job leaves, written as a table."""
-    table = timeouts.session_table(_summaries(spark, folder), LIVE.batches)
+    table = _with_timeouts(timeouts.session_table, spark, folder)
     return write_table(spark, table, "word_session_table")
 
 
 def word_session_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: word sessions opened, extended, expired and still open."""
-    return timeouts.session_activity(_summaries(spark, folder), LIVE.batches)
+    return _with_timeouts(timeouts.session_activity, spark, folder)
 
 
 def word_timeout_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every word session: open, last data and expiry batch, final size."""
-    return timeouts.session_history(_summaries(spark, folder), LIVE.batches)
+    return _with_timeouts(timeouts.session_history, spark, folder)
