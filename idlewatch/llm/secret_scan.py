@@ -26,6 +26,17 @@ KEY_RUN = "[A-Za-z0-9+/_-]{20,}"
 # In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"
+# Pattern, number of symbols, and the place in the alphabet of the last one in their lower
+# half. A key is in the first encoding it matches. Lower case without a digit is left to the
+# last: words look like that.
+_ENCODINGS = (
+    ("^[0-9]+$", 10, 5),
+    ("^([0-9a-f]+|[0-9A-F]+)$", 16, 8),
+    ("^([A-Z2-7]+|(?=[a-z]*[2-7])[a-z2-7]+)$", 32, 20),
+    ("^([A-Z0-9]+|(?=[a-z]*[0-9])[a-z0-9]+)$", 36, 18),
+    ("^(?=.*[0-9])[A-Za-z0-9]+$", 62, 31),
+    ("", 64, 32),
+)
 _CLASSES = {"digits": ("[0-9]", 10), "upper": ("[A-Z]", 26), "lower": ("[a-z]", 26)}
 _NO_SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -60,11 +71,20 @@ def _normal_tail(z: Column) -> Column:
     return 2 / (1 + F.exp(1.5976 * size + 0.07056 * size * size * size))
 
 
+def _encoding(token: Column) -> tuple[Column, Column]:
+    """How many symbols the inferred encoding of ``token`` has, and where their lower half ends."""
+    *others, (_, symbols, middle) = _ENCODINGS
+    symbols, middle = F.lit(symbols), F.lit(middle)
+    for pattern, count, half in reversed(others):
+        matches = token.rlike(pattern)
+        symbols, middle = F.when(matches, count).otherwise(symbols), F.when(matches, half).otherwise(middle)
+    return symbols, middle
+
+
 def randomness(token: Column) -> Column:
     """The smallest p-value of the battery: low when ``token`` is not random in its encoding."""
     size = F.length(token).cast("double")
-    is_digits, is_hex = token.rlike("^[0-9]+$"), token.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    symbols = F.when(is_digits, 10).when(is_hex, 16).when(token.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
+    symbols, middle = _encoding(token)
     squares = F.aggregate(
         F.split(F.lit(_ALPHABET), ""),
         F.lit(0.0),
@@ -76,8 +96,7 @@ def randomness(token: Column) -> Column:
     evenness = (F.pow(ratio, 1 / 3) - 1 + 2 / (9 * freedom)) / F.sqrt(2 / (9 * freedom))
     uneven = F.when(evenness > 0, _normal_tail(evenness)).otherwise(1.0)
 
-    middle = F.when(is_digits, 5).when(is_hex, 8).when(symbols == 32, 20).otherwise(32)
-    folded = F.when(is_hex, F.upper(token)).otherwise(token)
+    folded = F.when(symbols <= 36, F.upper(token)).otherwise(token)
     start = {k: F.lit(0.0) for k in ("last", "high", "runs", "sum", "squares", "products", "first")}
 
     def step(seen: Column, symbol: Column) -> Column:
@@ -115,8 +134,7 @@ def _ordinary(token: Column, shares: dict[str, float]) -> Column:
     characters exceeds ``x`` in ordinary text with a chance of ``1 / x`` at most.
     """
     size = F.length(token)
-    is_hex = token.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    even = F.when(token.rlike("^[0-9]+$"), log(10)).when(is_hex, log(16)).otherwise(log(64))
+    even = F.log(_encoding(token)[0])
     mixed, others = F.lit(0.0), size
     for name, (pattern, symbols) in _CLASSES.items():
         count = F.regexp_count(token, F.lit(pattern))

@@ -49,6 +49,20 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert all(texts[i][s.start : s.end] == keys[i] for i, spans in flagged.items() for s in spans)
 
 
+def test_random_keys_of_every_encoding_are_found(spark):
+    digits, upper, lower = string.digits, string.ascii_uppercase, string.ascii_lowercase
+    encodings = [digits, digits + "ABCDEF", upper + "234567", lower + "234567", digits + upper, digits + lower]
+    encodings += [digits + upper + lower, digits + upper + lower + "+/"]
+    draw = random.Random(7)
+    drawn = [(e, n) for e in range(len(encodings)) for n in (40, 64, 128) for _ in range(20)]
+    # Made-up keys in made-up prose, which is long enough to keep digits as rare as in ordinary text.
+    texts = [f"{prose(i, 400)} {''.join(draw.choices(encodings[e], k=n))} here" for i, (e, n) in enumerate(drawn)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    flagged = {r.doc_id for r in scan_secrets(rows).where(F.size("spans") > 0).collect()}
+    for case in sorted(set(drawn)):
+        assert sum(i in flagged for i, d in enumerate(drawn) if d == case) >= 18, case
+
+
 def plain_nearest(rows: dict, k: int) -> dict:
     ids = np.array(sorted(rows))
     points = np.array([rows[i] for i in ids])
