@@ -22,7 +22,7 @@ from idlewatch.runtime import materialize
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 LONG_HEX = "[0-9a-f]{24,}"
-KEY_RUN = "[A-Za-z0-9+/_-]{20,}"
+KEY_RUN = "[A-Za-z0-9+/_-]{16,}"
 # In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"
@@ -38,6 +38,8 @@ _ENCODINGS = (
     ("", 64, 32),
 )
 _CLASSES = {"digits": ("[0-9]", 10), "upper": ("[A-Z]", 26), "lower": ("[a-z]", 26)}
+# The chance that a character of a name or date is of the same class as the one before.
+_STAYS = 0.8
 _NO_SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -132,14 +134,20 @@ def _ordinary(token: Column, shares: dict[str, float]) -> Column:
 
     The likelihood of evenly drawn symbols over that of the corpus's mix of
     characters exceeds ``x`` in ordinary text with a chance of ``1 / x`` at most.
+    Names and dates keep to one class of characters for a while, however rare it is
+    in the corpus, so the likelihood of such runs counts where it is the larger one.
+    Numbers are a single run whether random or not and are left to the mix.
     """
     size = F.length(token)
-    even = F.log(_encoding(token)[0])
-    mixed, others = F.lit(0.0), size
-    for name, (pattern, symbols) in _CLASSES.items():
+    symbols, _ = _encoding(token)
+    mixed, inside, others = F.lit(0.0), F.lit(0.0), size
+    for name, (pattern, width) in _CLASSES.items():
         count = F.regexp_count(token, F.lit(pattern))
-        mixed, others = mixed + count * log(shares[name] / symbols), others - count
-    return F.least(mixed + others * log(shares["others"] / 4) + size * even, F.lit(0.0))
+        mixed, inside, others = mixed + count * log(shares[name]), inside - count * log(width), others - count
+    mixed = mixed + others * log(shares["others"])
+    runs = F.regexp_count(token, F.lit("[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"))
+    in_runs = F.when(symbols > 10, (size - runs) * log(_STAYS) + runs * log((1 - _STAYS) / 3))
+    return F.least(F.greatest(mixed, in_runs) + inside - others * log(4) + size * F.log(symbols), F.lit(0.0))
 
 
 def discovery_limit(tested: DataFrame, rate: float) -> float | None:
@@ -168,8 +176,8 @@ def scan_secrets(docs: DataFrame, battery_level: float = 0.001, false_discoverie
     end exclusive, and the place of the kind in ``KINDS``. Matches of the known
     formats are always listed. A string of kind ``random`` lies outside them, fails
     no test of the battery at ``battery_level`` and belongs to a set with an
-    expected share of ``false_discoveries`` ordinary strings at most. Null and
-    empty texts have no spans. Rows are scanned one by one, also where they repeat.
+    expected share of ``false_discoveries`` ordinary strings at most. Strings under
+    16 characters are only listed in known formats. Null and empty texts have no spans. Rows are scanned one by one, also where they repeat.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(find_spans(text, ASSIGNMENT, 2), lambda s: F.length(s["value"]) >= 6)

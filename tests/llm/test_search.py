@@ -63,6 +63,18 @@ def test_random_keys_of_every_encoding_are_found(spark):
         assert sum(i in flagged for i, d in enumerate(drawn) if d == case) >= 18, case
 
 
+def test_short_random_keys_are_found(spark):
+    draw = random.Random(9)
+    # Made-up keys in made-up prose; the rows after them hold ordinary strings of the same length.
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=n)) for n in (16, 17, 18, 19) for _ in range(25)]
+    ordinary = ["antermolinkaourest", "path/to/some-file", "SOME_LONG_SETTING", "2024-01-15-report", "SomeLongSettingName"] * 5
+    texts = [f"{prose(i, 300)} {k} here" for i, k in enumerate(keys + ordinary)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    flagged = {r.doc_id for r in scan_secrets(rows).where(F.size("spans") > 0).collect()}
+    assert sum(i in flagged for i in range(len(keys))) >= 0.9 * len(keys)
+    assert not [texts[i][-30:] for i in flagged if i >= len(keys)]
+
+
 def plain_nearest(rows: dict, k: int) -> dict:
     ids = np.array(sorted(rows))
     points = np.array([rows[i] for i in ids])
