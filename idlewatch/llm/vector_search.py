@@ -132,19 +132,28 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """Exact ``(query, id, cosine)`` of the ``k`` nearest rows of each query but its own id."""
+    """Exact ``(query, id, cosine)`` of the ``k`` nearest ids of each query but its own.
+
+    An id that several rows have is as near as the nearest of them.
+    """
+    by_id = np.argsort(ids, kind="stable")
+    rows, ids = rows[by_id], ids[by_id]
+    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    most = min(k, len(firsts))
     lengths = np.sqrt((rows * rows).sum(axis=1))
     for start in range(0, len(queries), 256):
         part = queries[start : start + 256]
         near = part @ rows.T / lengths
         near[query_ids[start : start + 256, None] == ids[None, :]] = -np.inf
-        last = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        nearest_rows = near if len(firsts) == len(ids) else np.maximum.reduceat(near, firsts, axis=1)
+        last = np.partition(nearest_rows, -most, axis=1)[:, -most]
         norms = np.sqrt((part * part).sum(axis=1))
         for i, query in enumerate(part):
             # Products of blocks may differ in the last digits between equal vectors.
             close = np.flatnonzero((near[i] >= last[i] - 1e-9 * norms[i]) & (near[i] > -np.inf))
             exact = (rows[close] * query).sum(axis=1) / (lengths[close] * norms[i])
-            best = np.lexsort((ids[close], -exact))[:k]
+            best = np.lexsort((ids[close], -exact))
+            best = best[np.sort(np.unique(ids[close][best], return_index=True)[1])][:k]
             yield np.full(len(best), query_ids[start + i]), ids[close][best], exact[best]
 
 

@@ -100,6 +100,18 @@ def test_exact_with_one_part_and_odd_vectors(spark):
     assert search_nearest(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_repeated_ids_are_one_neighbour(spark):
+    draw = np.random.RandomState(4)
+    rows = {i: draw.randn(8) for i in range(200)}
+    want = plain_nearest(rows, 5)
+    # The nearest id of every query has six more rows, and others with opposite vectors.
+    repeats = [(near[0][0], v) for near in want.values() for v in [rows[near[0][0]]] * 6]
+    repeats += [(near[0][0], -rows[q]) for q, near in want.items()]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in [*rows.items(), *repeats]], "vec_id long, vector array<double>")
+    found = search_nearest(frame, F.col("vec_id").isin([int(q) for q in want])).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in sorted(want) for i, _ in want[q]]
+
+
 def test_recall_over_learned_parts(spark):
     draw = np.random.RandomState(5)
     centres = draw.randn(40, 16)
