@@ -30,17 +30,20 @@ def sample_dictionaries(
     """Sample texts of each language in ``docs`` (``doc_id``, ``text``, ``lang``).
 
     At most ``documents`` texts a language, spread over the table by
-    the hash of their id, and ``excerpt`` characters from the start of each: the
-    classifier is fitted on this bounded sample.
+    the hash of their id, and ``excerpt`` characters of each, from a place that
+    another hash of the id picks, so that a common opening does not fill the
+    dictionary: the classifier is fitted on this bounded sample.
     """
     rank = F.xxhash64("doc_id")
     known = docs.where("lang is not null and text is not null").select(
-        "lang", F.pmod(rank, F.lit(documents)).alias("slot"), rank.alias("rank"), "text"
+        "lang", F.pmod(rank, F.lit(documents)).alias("slot"), rank.alias("rank"), "doc_id", "text"
     )
     chosen = known.groupBy("lang", "slot").agg(F.min("rank").alias("rank"))
     rows = known.join(F.broadcast(chosen), ["lang", "slot", "rank"], "left_semi")
     texts: dict[str, set[str]] = {}
-    for lang, text in rows.select("lang", F.substring("text", 1, excerpt)).collect():
+    places = F.greatest(F.length("text") - excerpt, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("place")), places) + 1).cast("int")
+    for lang, text in rows.select("lang", F.substring("text", start, F.lit(excerpt))).collect():
         texts.setdefault(lang, set()).add(text.lower())
     return {lang: "\n".join(sorted(found)).encode() for lang, found in sorted(texts.items())}
 

@@ -9,6 +9,7 @@ from idlewatch.llm.language import identify_language, sample_dictionaries
 from idlewatch.llm.quality import fit_quality, quality_score
 from idlewatch.llm.toxicity import fit_ordinal, fit_severity, score_severity
 from tests.conftest import data_dir
+from tests.llm.conftest import prose
 
 
 def held_out(spark, folder: str, scored, label: str):
@@ -68,3 +69,12 @@ def test_ordinal_weights_and_thresholds():
     grades = ((present @ weights + noise)[:, None] > bounds).sum(axis=1)
     got, thresholds = fit_ordinal(present, grades, 3)
     assert np.abs(got - weights).max() < 0.5 and np.abs(thresholds - bounds).max() < 0.5
+
+
+def test_dictionaries_hold_more_than_a_common_opening(spark):
+    opening = prose(0, 400)
+    texts = [(i, opening + f" own{i} " + prose(i, 1200), "en") for i in range(1, 60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    sample = sample_dictionaries(docs)["en"].decode()
+    assert len(sample) > 20 * 1200
+    assert len(sample_dictionaries(docs.where("doc_id = 1"), excerpt=100_000)["en"].decode()) == len(texts[0][1])
