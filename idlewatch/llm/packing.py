@@ -36,9 +36,7 @@ _LOADED: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 def load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     if path not in _LOADED:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _LOADED[path] = (tokenizer, {})
+        _LOADED[path] = (Tokenizer.from_file(path), {})
     return _LOADED[path]
 
 

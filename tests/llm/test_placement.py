@@ -84,7 +84,10 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mix_sources(no_docs, (3, 1), 1.5).count() == 0
 
 
-def test_packing_round_trip(odd_docs, no_docs):
+def test_packing_round_trip(spark, odd_docs, no_docs):
+    special = ["one<|endoftext|>two <|endoftext|>, three", "<|startoftext|>"]
+    special = spark.createDataFrame([(400 + i, t) for i, t in enumerate(special)], "doc_id long, text string")
+    odd_docs = odd_docs.select("doc_id", "text").unionByName(special)
     pieces = pack_documents(odd_docs, TOKENIZER, capacity=512, pool_tokens=20_000).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
     want = defaultdict(int)
