@@ -9,8 +9,9 @@ an earlier one. Every stage treats null and empty texts as its operator does.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.llm.exact_dedup import exact_duplicates
@@ -23,10 +24,23 @@ from idlewatch.llm.simhash import near_duplicates
 from idlewatch.runtime import materialize, table_path
 
 
-def _drop(docs: DataFrame, decisions: DataFrame, kept: str) -> DataFrame:
-    """``docs`` without the ids that no decision keeps; rows without an id stay."""
-    dropped = decisions.groupBy("doc_id").agg(F.max(F.expr(kept)).alias("kept")).where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
+    """The row of each group of ``docs`` that ``best`` picks.
+
+    ``group`` gets the rows with their number as ``doc_id`` and returns ``doc_id, member_of``,
+    so rows that share an id or have none are told apart. Joins are on that number alone,
+    which spreads large groups.
+    """
+    numbers = {"row_number": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*docs.columns)}
+    numbered = materialize(docs.withColumns(numbers), "numbered_documents")
+    groups = group(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_number"), "member_of").join(
+        numbered.select("row_number", "row_hash", "doc_id"), "row_number"
+    )
+    members = materialize(members, "document_groups")
+    chosen = members.groupBy("member_of").agg(best.alias("best")).select("best.row_number")
+    dropped = members.join(chosen, "row_number", "left_anti").select("row_number")
+    return numbered.join(dropped, "row_number", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +50,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id."""
-    return _drop(docs, exact_duplicates(docs), "kept")
+    """One row of each text: the one with the largest id, and of equal ids that with the largest hash."""
+    group = lambda rows: exact_duplicates(rows).withColumnRenamed("keep_id", "member_of")
+    return _one_of_each(docs, group, F.max(F.struct("doc_id", "row_hash", "row_number")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    return _drop(docs, near_duplicates(docs, shingle_words=3, max_bits=3), "doc_id = component_id")
+    """One row of each near-duplicate group: the one with the smallest id, and of equal ids that with the smallest hash."""
+    group = lambda rows: near_duplicates(rows, shingle_words=3, max_bits=3).withColumnRenamed("component_id", "member_of")
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    return _one_of_each(docs, group, F.min(F.struct(no_id, "doc_id", "row_hash", "row_number")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from idlewatch.llm.components import connected_components
 from idlewatch.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, grow_directory
 from idlewatch.llm.jobs import exact_duplicate_groups
 from idlewatch.llm.simhash import fingerprint, near_duplicates, near_links, plan_parts
 from tests.conftest import assert_same_rows, data_dir
+from tests.llm.conftest import prose
 
 
 def test_exact_duplicates_match_sql(spark):
@@ -119,3 +121,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(100, 101)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_stages_keep_one_row_of_each_group(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    # A repeated row, an id with two texts, equal rows without an id, and one of them beside an id.
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (None, d), (None, d), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact = sorted(map(tuple, drop_exact_copies(spark, docs, "").collect()), key=str)
+    assert exact == sorted([(1, a), (3, b), (2, c), (None, d)], key=str)
+    near = sorted(map(tuple, drop_near_copies(spark, docs, "").collect()), key=str)
+    assert near == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
