@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.llm.exact_dedup import exact_duplicates
+from idlewatch.llm.jaccard_join import similar_texts
 from idlewatch.llm.labelled import is_held_out
 from idlewatch.llm.language import identify_language, sample_dictionaries
 from idlewatch.llm.mixing import mix_sources
@@ -22,6 +23,7 @@ from idlewatch.llm.sharding import shard_documents
 from idlewatch.llm.simhash import near_duplicates
 from idlewatch.llm.toxicity import fit_severity, score_severity
 from idlewatch.llm.vector_search import search_nearest
+from idlewatch.llm.whitening import whiten
 from idlewatch.runtime import table_path
 
 # From this score on a document counts as good.
@@ -120,3 +122,14 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(table_path(folder, "embeddings")).withColumnRenamed("embedding", "vector")
     return search_nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of texts that share 85% of their four-word shingles."""
+    return similar_texts(read_documents(spark, folder), shingle_words=4, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their four leading components."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).withColumnRenamed("embedding", "vector")
+    return whiten(vectors, count=4)
