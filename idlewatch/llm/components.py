@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _same(left: DataFrame, right: DataFrame) -> bool:
     digest = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     return left.agg(*digest).first() == right.agg(*digest).first()
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as ``a`` to ``b``, at most one for each."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[left], label[right])
+        after = label.copy()
+        np.minimum.at(after, left, low)
+        np.minimum.at(after, right, low)
+        np.minimum.at(after, label[left], low)
+        np.minimum.at(after, label[right], low)
+        after = after[after]
+        if (after == label).all():
+            break
+        label = after
+    moved = label != np.arange(len(nodes))
+    return nodes[moved], nodes[label[moved]]

@@ -6,14 +6,16 @@ orders at once: frequent tokens come last in all of them, and equally frequent
 ones come in a different order each time. Only pairs that pass under every order
 have their whole sets compared.
 
-Equal sets are folded first. Sets that meet are then compared with one
-representative, and linked ones stand for each other from there on, so the many
-pairs inside a group of near copies are never listed.
+Equal sets are folded first. Sets that meet the same others form clusters, whose
+members are compared inside a task, so the many pairs of a group of near copies are
+never listed. Pairs between clusters are listed and compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlewatch.llm.components import connected_components
+from idlewatch.llm.components import connected_components, spanning_links
 from idlewatch.llm.words import as_text, slices, split_words
 from idlewatch.runtime import materialize
 
 ORDERS = 3
 # Tokens are counted in so many cells; cells of a block travel together.
 _CELLS, _BLOCK = 1 << 20, 1 << 14
+_ALL_ORDERS = (1 << ORDERS) - 1
+# What a cluster may hold before it is cut, and how many tokens are compared at a time.
+_SETS_AT_ONCE, _SHINGLES_AT_ONCE, _COLUMNS = 1024, 1 << 19, 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PRINTS = "doc_id long, n_shingles long, set_id long, block int, counts binary"
 
@@ -98,7 +103,7 @@ def _frequencies(prints: DataFrame) -> np.ndarray:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 totals[block] = totals.get(block, 0) + np.frombuffer(counts, dtype="<u4").astype(np.int64)
         if totals:
-            classes = [(4 * np.log2(t + 1)).astype(np.uint8).tobytes() for t in totals.values()]
+            classes = [(8 * np.log2(t + 1)).astype(np.uint8).tobytes() for t in totals.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(classes, pa.binary())], ["block", "classes"])
 
     blocks = prints.where("block IS NOT NULL").select("block", "counts").repartition("block")
@@ -109,7 +114,7 @@ def _frequencies(prints: DataFrame) -> np.ndarray:
 
 
 def _first_tokens(docs: DataFrame, shingle_words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """``set_id, token, place``: the first tokens of every distinct set under each order (a bit of ``place``)."""
+    """``set_id, token, orders``: what comes first in each distinct set, and under which orders (as bits)."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,44 +125,85 @@ def _first_tokens(docs: DataFrame, shingle_words: int, percent: int, frequencies
                     continue
                 first = len(shingles) - -(-percent * len(shingles) // 100) + 1
                 late = frequencies[shingles % _CELLS].astype(np.uint64) << np.uint64(56)
-                firsts = []
-                for order in range(1, ORDERS + 1):
-                    rank = late | (_mix(shingles, order) >> np.uint64(8))
-                    firsts.append(shingles[np.argpartition(rank, first - 1)[:first]])
-                found[set_id] = np.concatenate(firsts).view(np.int64)
+                orders = np.zeros(len(shingles), dtype=np.uint64)
+                for order in range(ORDERS):
+                    rank = late | (_mix(shingles, order + 1) >> np.uint64(8))
+                    orders[np.argpartition(rank, first - 1)[:first]] |= np.uint64(1 << order)
+                chosen = orders > 0
+                found[set_id] = ((shingles[chosen] & ~np.uint64(_ALL_ORDERS)) | orders[chosen]).view(np.int64)
             tokens = pa.array(list(found.values()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), tokens], ["set_id", "tokens"])
 
     sets = docs.select("text").mapInArrow(compute, "set_id long, tokens array<long>").dropDuplicates(["set_id"])
-    bits = F.array(*(F.lit(1 << order) for order in range(ORDERS)))
-    order = F.floor(F.col("at") * ORDERS / F.col("size")).cast("int")
-    tokens = sets.select("set_id", F.posexplode("tokens").alias("at", "token"), F.size("tokens").alias("size"))
-    return tokens.select("set_id", "token", F.get(bits, order).alias("place"))
+    # The lowest bits of a token say under which orders it is among the first.
+    both = sets.select("set_id", F.explode("tokens").alias("both"))
+    orders = F.col("both").bitwiseAND(_ALL_ORDERS).cast("int")
+    return both.select("set_id", F.col("both").bitwiseAND(~_ALL_ORDERS).alias("token"), orders.alias("orders"))
 
 
 def _under_all_orders(pairs: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that meet under every order, with the number of tokens they ``shared``."""
-    met = pairs.groupBy("a", "b").agg(F.bit_or("place").alias("met"), F.count(F.lit(1)).alias("shared"))
-    return met.where(F.col("met") == (1 << ORDERS) - 1).select("a", "b", "shared")
+    """Pairs ``a, b`` that meet under every order, and how often (``shared``)."""
+    met = pairs.groupBy("a", "b").agg(F.bit_or("orders").alias("met"), F.sum(F.bit_count("orders")).alias("shared"))
+    return met.where(F.col("met") == _ALL_ORDERS).select("a", "b", "shared")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose whole sets are similar enough."""
+def _clusters(met: DataFrame) -> DataFrame:
+    """``set_id, cluster``: sets that meet the same others under every order.
+
+    Each set follows the one it shares most tokens with among the first of every
+    token, so a group of near copies ends up together, whether they are linked or not.
+    """
+    common = F.col("orders").bitwiseAND(F.col("first.orders")).alias("orders")
+    pairs = met.where("set_id <> first.set_id").select(F.col("set_id").alias("a"), F.col("first.set_id").alias("b"), common)
+    follows = _under_all_orders(pairs).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    return connected_components(follows).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+
+
+def _pairs_between(met: DataFrame, clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different clusters that meet under every order and are similar in size."""
+    token = Window.partitionBy("token")
+    placed = met.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    placed = placed.withColumns({"usual": F.min_by("cluster", "set_id").over(token), "low": F.min("cluster").over(token), "high": F.max("cluster").over(token)})
+    placed = materialize(placed.where("low <> high").select("set_id", "token", "orders", "cluster", "usual"), "jaccard_mixed")
+    # Of two clusters one at least is not the usual one, so a large cluster never meets itself.
+    left, right = placed.alias("l"), placed.where("cluster <> usual").alias("r")
+    common = F.col("l.orders").bitwiseAND(F.col("r.orders"))
+    apart = (F.col("l.token") == F.col("r.token")) & (F.col("l.cluster") != F.col("r.cluster"))
+    both = left.join(right, apart & (common > 0))
+    ends = [f("l.set_id", "r.set_id").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
+    pairs = _under_all_orders(both.select(*ends, common.alias("orders"))).select("a", "b")
     sized = lambda side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
-    alike = pairs.join(sized("a"), "a").join(sized("b"), "b")
-    alike = alike.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
-    alike = materialize(alike, "jaccard_pairs")
-    asked = alike.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    wanted = asked.select(F.col("least_id").alias("wanted_id")).distinct()
+    pairs = pairs.join(sized("a"), "a").join(sized("b"), "b")
+    return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``cell, set_id, shingles`` for each of the ``cells`` that ``wanted`` has for a ``set_id``.
+
+    ``least_id`` there is a row of ``docs`` with that set.
+    """
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {_set_id(s): s.tobytes() for s in shingle_sets(as_text(batch.column("text")), shingle_words)}
-            found.pop(None, None)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["set_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text")
-    whole = texts.mapInArrow(compute, "set_id long, shingles binary").dropDuplicates(["set_id"])
+            texts, ids, cells = (batch.column(c) for c in ("text", "set_id", "cells"))
+            rows = {"cell": [], "set_id": [], "shingles": []}
+            for shingles, set_id, to in zip(shingle_sets(as_text(texts), shingle_words), ids.to_pylist(), cells.to_pylist()):
+                # Another row may have the same id and not the same text.
+                if _set_id(shingles) == set_id:
+                    rows["cell"] += to
+                    rows["set_id"] += [set_id] * len(to)
+                    rows["shingles"] += [shingles.tobytes()] * len(to)
+            kinds = (pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(rows.values(), kinds)], list(rows))
+
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("least_id")))
+    return texts.select("text", "set_id", "cells").mapInArrow(compute, "cell long, set_id long, shingles binary")
+
+
+def _links_of_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar enough."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    whole = _whole_sets(docs, asked.select("set_id", "least_id", F.array(F.lit(0).cast("long")).alias("cells")), shingle_words)
     whole = materialize(whole, "jaccard_sets")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +215,56 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words:
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sides = alike.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+    sides = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
     sides = sides.join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-    return materialize(sides.mapInArrow(compare, "a long, b long"), "jaccard_links")
+    return sides.mapInArrow(compare, "a long, b long")
+
+
+def _similar_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of ``sets`` that are similar enough."""
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, token, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    rows, token = rows[shared[token]], (np.cumsum(shared) - 1)[token[shared[token]]]
+    order = np.argsort(token, kind="stable")
+    rows, token = rows[order], token[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        low, high = np.searchsorted(token, [start, start + _COLUMNS])
+        has = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+        has[rows[low:high], token[low:high] - start] = 1
+        both += has @ has.T
+    near = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    return np.nonzero(np.triu(near, 1))
+
+
+def _links_in_clusters(clusters: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that connect all similar sets of the same cluster.
+
+    Sets of a cluster are compared in a task, which passes on one link for each
+    set at most. A large cluster is cut into parts that meet pairwise.
+    """
+    sized = clusters.join(sets, "set_id")
+    parts = sized.groupBy("cluster").agg(
+        F.greatest(F.floor(F.count(F.lit(1)) / _SETS_AT_ONCE), F.floor(F.sum("n_shingles") / _SHINGLES_AT_ONCE)).alias("last")
+    )
+    own = F.pmod(F.xxhash64("set_id"), F.col("last") + 1)
+    cell = lambda other: F.xxhash64("cluster", F.least(own, other), F.greatest(own, other))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), "last"), cell).alias("cells")
+    whole = _whole_sets(docs, sized.join(parts, "cluster").select("set_id", "least_id", cells), shingle_words)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2).to_pylist()))
+        for _, own in groupby(rows, key=itemgetter(0)):
+            _, ids, shingles = zip(*own)
+            near = _similar_rows([np.frombuffer(s, dtype=np.uint64) for s in shingles], percent)
+            ids = np.array(ids, dtype=np.int64)
+            links = spanning_links(*(ids[side] for side in near))
+            if len(links[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in links], ["a", "b"])
+
+    return whole.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -192,24 +285,15 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
     sets = materialize(sets, "jaccard_distinct")
 
+    token = Window.partitionBy("token")
     tokens = _first_tokens(docs, shingle_words, percent, _frequencies(prints))
-    block = Window.partitionBy("token", "place")
-    met = tokens.withColumns({"hub": F.min("set_id").over(block), "top": F.max("set_id").over(block)})
-    met = materialize(met.where("hub <> top").drop("top"), "jaccard_tokens")
-
-    near_hub = _under_all_orders(met.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"), "place"))
-    nearest = near_hub.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    first_links = _similar(nearest, docs, sets, shingle_words, percent)
-
-    groups = connected_components(first_links).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
-    grouped = met.join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
-    mixed = grouped.groupBy("token", "place").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low <> high")
-    grouped = materialize(grouped.join(mixed.select("token", "place"), ["token", "place"], "left_semi"), "jaccard_mixed")
-    left, right = grouped.alias("l"), grouped.alias("r")
-    apart = (F.col("l.group_id") != F.col("r.group_id")) & (F.col("l.set_id") < F.col("r.set_id"))
-    same = (F.col("l.token") == F.col("r.token")) & (F.col("l.place") == F.col("r.place"))
-    others = left.join(right, same & apart).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), "l.place")
-    links = first_links.unionByName(_similar(_under_all_orders(others), docs, sets, shingle_words, percent))
+    met = tokens.withColumns({"first": F.min(F.struct("set_id", "orders")).over(token), "last_id": F.max("set_id").over(token)})
+    met = materialize(met.where("first.set_id <> last_id").drop("last_id"), "jaccard_tokens")
+    clusters = materialize(_clusters(met), "jaccard_clusters")
+    pairs = materialize(_pairs_between(met, clusters, sets, percent), "jaccard_pairs")
+
+    links = _links_in_clusters(clusters, docs, sets, shingle_words, percent)
+    links = links.unionByName(_links_of_pairs(pairs, docs, sets, shingle_words, percent))
 
     found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
     grouped = sets.join(found, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))

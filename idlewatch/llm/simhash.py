@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.components import connected_components
+from idlewatch.llm.components import connected_components, spanning_links
 from idlewatch.llm.words import as_text
 from idlewatch.runtime import materialize
 
@@ -160,26 +160,6 @@ def plan_parts(both: np.ndarray, count: int, max_bits: int) -> list[tuple[list[i
     return best[1]
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same fingerprints as ``a`` to ``b``, at most one for each."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = ends[: len(a)], ends[len(a) :]
-    label = np.arange(len(nodes))
-    while True:
-        low = np.minimum(label[left], label[right])
-        after = label.copy()
-        np.minimum.at(after, left, low)
-        np.minimum.at(after, right, low)
-        np.minimum.at(after, label[left], low)
-        np.minimum.at(after, label[right], low)
-        after = after[after]
-        if (after == label).all():
-            break
-        label = after
-    moved = label != np.arange(len(nodes))
-    return nodes[moved], nodes[label[moved]]
-
-
 def near_links(prints: DataFrame, max_bits: int, block_rows: int = 4096) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_bits`` of each other.
 
@@ -213,7 +193,7 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = 4096) -> Data
 
         def links() -> Iterator[pa.RecordBatch]:
             if waiting:
-                ends = _forest(*(np.concatenate(side) for side in zip(*waiting)))
+                ends = spanning_links(*(np.concatenate(side) for side in zip(*waiting)))
                 yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])
                 waiting.clear()
 
@@ -233,7 +213,7 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = 4096) -> Data
                     waiting.append((values[near], values[near + step]))
                     held += len(near)
                 if held > _LINKS_AT_ONCE:
-                    waiting[:] = [_forest(*(np.concatenate(side) for side in zip(*waiting)))]
+                    waiting[:] = [spanning_links(*(np.concatenate(side) for side in zip(*waiting)))]
                     held = 0
                 step += 1
             if len(keys):
