@@ -50,3 +50,33 @@ def gap_sessions(
         (F.col("endMs") - F.col("startMs")).alias("durationMs"),
         checked_int("n", "numEvents").alias("numEvents"),
     )
+
+
+def extend_gap_sessions(stored: DataFrame, added: DataFrame, gap_ms: int) -> DataFrame:
+    """Merge the sessions of new events into a stored table of gap sessions.
+
+    Both hold ``id, startMs, durationMs, numEvents``. A new session can lie anywhere
+    in time: it stands alone, extends a stored session, or joins several into one.
+    Returns the same columns and ``storedSessions``, how many stored sessions each one
+    contains. No event is needed again: sessions of a key are ordered by their
+    start, and one begins wherever all before it ended more than the gap earlier.
+    """
+    both = stored.withColumn("storedSessions", F.lit(1).cast("bigint")).unionByName(
+        added.withColumn("storedSessions", F.lit(0).cast("bigint"))
+    )
+    both = both.withColumn("endMs", F.col("startMs") + F.col("durationMs"))
+    order = Window.partitionBy("id").orderBy("startMs", "endMs")
+    latest_end = F.max("endMs").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest_end.isNull() | (F.col("startMs") - latest_end > F.lit(int(gap_ms)))
+    run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = both.withColumn("opens", opens).withColumn("first", F.max(F.when(F.col("opens"), F.col("startMs"))).over(run))
+    merged = started.groupBy("id", F.col("first").alias("startMs")).agg(
+        F.max("endMs").alias("endMs"), F.sum("numEvents").alias("n"), F.sum("storedSessions").alias("storedSessions")
+    )
+    return merged.select(
+        "id",
+        "startMs",
+        (F.col("endMs") - F.col("startMs")).alias("durationMs"),
+        checked_int("n", "numEvents").alias("numEvents"),
+        "storedSessions",
+    )

@@ -144,6 +144,38 @@ def changelog(
     return rows.select("u.batchId", "id", "u.durationMs", "u.numEvents", "u.expired")
 
 
+def sessions_left_open(summaries: DataFrame, timeout_batches: int, last: Column) -> DataFrame:
+    """Sessions that have not timed out by batch ``last``, one per key at most.
+
+    ``id, numEvents, startMs, endMs, lastBatch``: what is needed to continue them, as
+    rows of :func:`carried_over` or as the first state of a stream.
+    """
+    progress = session_progress(summaries, int(timeout_batches))
+    still_open = progress.where(F.col("isFinal") & ~_expires(F.col("batchId"), int(timeout_batches), last))
+    return still_open.select("id", "numEvents", "startMs", "endMs", F.col("batchId").alias("lastBatch"))
+
+
+def carried_over(open_sessions: DataFrame) -> DataFrame:
+    """Open sessions as batch summaries, so that later batches continue them."""
+    return open_sessions.select(
+        F.col("lastBatch").alias("batchId"),
+        "id",
+        F.col("numEvents").alias("n"),
+        F.col("startMs").alias("lo"),
+        F.col("endMs").alias("hi"),
+    )
+
+
+def event_labels(events: DataFrame, timeout_batches: int) -> DataFrame:
+    """``id, batchId, openBatch``: the session that each key's batch belongs to.
+
+    ``events`` holds ``id, batchId``, one row or more for each batch of a key.
+    """
+    batches = events.groupBy("id", "batchId").agg(F.count(F.lit(1)).alias("n"))
+    places = batches.select("*", F.lit(0).alias("lo"), F.lit(0).alias("hi"))
+    return session_progress(places, int(timeout_batches)).select("id", "batchId", "openBatch")
+
+
 def session_history(
     summaries: DataFrame, timeout_batches: int, clock: DataFrame | None = None
 ) -> DataFrame:

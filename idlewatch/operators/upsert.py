@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.schemas import TABLE_COLUMNS
@@ -157,3 +157,24 @@ def merge_latest(
     )
     return merged.unionByName(unkeyed_target).unionByName(unkeyed_log)
 
+
+def part_of(key: Column | str, parts: int) -> Column:
+    """The part of a table that a key belongs to; null keys have one of their own."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.when(key.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(key), F.lit(int(parts)))).cast("int")
+
+
+def changed_rows(old: DataFrame, latest: DataFrame) -> DataFrame:
+    """What merging ``latest`` into ``old`` changes: new values and, as ``old...``, those before.
+
+    Both hold one row per ``id`` with the session table's columns. A new id has nulls as
+    old values; rows that stay as they were are left out.
+    """
+    values = [c for c in TABLE_COLUMNS if c != "id"]
+    named = {c: f"old{c[0].upper()}{c[1:]}" for c in values}
+    before = old.select("id", F.lit(True).alias("known"), *(F.col(c).alias(n) for c, n in named.items()))
+    both = latest.select(*TABLE_COLUMNS).join(before, "id", "left")
+    differs = F.col("known").isNull()
+    for column, name in named.items():
+        differs = differs | ~F.col(column).eqNullSafe(F.col(name))
+    return both.where(differs).select(*TABLE_COLUMNS, *named.values())

@@ -6,11 +6,19 @@ string is a key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from idlewatch import schemas
+from idlewatch.functions import batch_of, epoch_ms
 from idlewatch.operators import gaps, quantiles, summaries, timeouts
 from idlewatch.plans import sql_templates as sql
-from idlewatch.plans.common import LIVE_BATCH_MS, LIVE_TIMEOUT_MS, keyed_events, write_table
+from idlewatch.plans.common import LIVE_BATCH_MS, LIVE_TIMEOUT_MS, keyed_events, keyed_rows, write_table
+from idlewatch.runtime import fresh_dir, materialize, table_path
+from idlewatch.sources.tables import read_table
+from idlewatch.streaming.sinks import read_epochs, write_epoch
 
 LIVE = timeouts.Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 GAP_MS = 180_000
@@ -28,6 +36,8 @@ TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.KEYED_CLOCKED, LIVE.batches)
 KEY_SESSION_STATS_SQL = sql.stats_sql(sql.KEYED_CLOCKED, LIVE.batches)
 EVENT_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.KEYED_CLOCKED, LIVE.batches)
 SESSION_LATENESS_SQL = sql.lateness_sql(sql.KEYED_CLOCKED, LIVE.batches)
+LABEL_SESSION_EVENTS_SQL = sql.label_sql(sql.KEYED_CLOCKED, LIVE.batches)
+STREAM_ACTIVITY_SQL = f"SELECT batchId, opened, extended, expired FROM ({EVENT_SESSION_ACTIVITY_SQL})"
 STREAM_CLOSED_SESSIONS_SQL = (
     "SELECT expiryBatch AS batchId, id, durationMs, numEvents "
     f"FROM ({TIMEOUT_SESSIONS_SQL}) WHERE expiryBatch IS NOT NULL"
@@ -88,3 +98,68 @@ def event_session_activity(spark: SparkSession, folder: str) -> DataFrame:
 def session_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per session: how far late-arriving old events reach back before its start."""
     return timeouts.session_lateness(_summaries(spark, folder), LIVE.batches)
+
+
+def label_session_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed event with ``openBatch``, the first batch of the session that counted it.
+
+    Rows without a key, event time or arrival keep a null label and never enter the
+    join. It is on key and batch, so a busy key is spread over all its batches.
+    """
+    raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
+    counted = F.col("sessionId").isNotNull() & F.col("timestamp").isNotNull() & F.col("arrival").isNotNull()
+    events = raw.where(counted).withColumn("batchId", batch_of(epoch_ms("arrival"), LIVE.batch_ms))
+    labels = timeouts.event_labels(events.select(F.col("sessionId").alias("id"), "batchId"), LIVE.batches)
+    labelled = events.join(labels.withColumnRenamed("id", "sessionId"), ["sessionId", "batchId"])
+    unlabelled = raw.where(~counted).withColumn("openBatch", F.lit(None).cast("bigint"))
+    return labelled.select(*unlabelled.columns).unionByName(unlabelled)
+
+
+def add_day(spark: SparkSession, folder: str, out: str, day: int) -> None:
+    """Add one day of arrivals, counted from 1970 in UTC, to the change log in ``out``.
+
+    Reads that day's events and the sessions that the last run before it left open,
+    and stores those that this one leaves open. A day that is run again changes nothing.
+    """
+    start = F.timestamp_seconds(F.lit(day * 86_400))
+    raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
+    today = raw.where((F.col("arrival") >= start) & (F.col("arrival") < start + F.expr("INTERVAL 1 DAY")))
+    today = materialize(summaries.batch_summaries(keyed_rows(today, True, LIVE.batch_ms)), "day_summaries")
+    earlier = read_epochs(spark, f"{out}/open", schemas.OPEN_SESSIONS, upto=day - 1)
+    newest = earlier.agg(F.max("epoch")).scalar()
+    carried = timeouts.carried_over(earlier.where(F.col("epoch") == newest))
+    together = materialize(today.unionByName(carried), "day_with_open_sessions")
+    log = timeouts.changelog(together, LIVE.batches, clock=today)
+    first_batch = day * 86_400_000 // LIVE.batch_ms
+    write_epoch(log.where(F.col("expired") | (F.col("batchId") >= first_batch)), f"{out}/log", day)
+    left = timeouts.sessions_left_open(together, LIVE.batches, timeouts.last_batch(today))
+    write_epoch(left, f"{out}/open", day)
+
+
+def daily_changelog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The sessionizer's updates, backfilled one day of arrivals after the other.
+
+    With ``out`` from an earlier run, only the days after its last one are added.
+    """
+    out = out or fresh_dir(spark, "daily_changelog")
+    done = read_epochs(spark, f"{out}/open", schemas.OPEN_SESSIONS).agg(F.max("epoch")).first()[0]
+    events = keyed_events(spark, folder, clock=True, batch_ms=LIVE.batch_ms)
+    day = F.floor(F.col("batchId") * LIVE.batch_ms / 86_400_000).alias("day")
+    days = sorted(row.day for row in events.select(day).distinct().collect())
+    for day in days:
+        if done is None or day > done:
+            add_day(spark, folder, out, day)
+    return read_epochs(spark, f"{out}/log", schemas.SESSION_LOG).drop("epoch")
+
+
+def extend_gap_sessions(spark: SparkSession, folder: str, since: dt.datetime, gap_ms: int = GAP_MS) -> DataFrame:
+    """Store the gap sessions of events that arrived before ``since``, then add the later ones.
+
+    The second step reads the stored sessions and the new events, and writes the
+    extended table with ``storedSessions``, the stored sessions that each one contains.
+    """
+    raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
+    is_new = F.coalesce(F.col("arrival") >= F.lit(since), F.lit(False))
+    stored = write_table(spark, gaps.gap_sessions(keyed_rows(raw.where(~is_new), clock=False), gap_ms), "gap_sessions")
+    added = gaps.gap_sessions(keyed_rows(raw.where(is_new), clock=False), gap_ms)
+    return write_table(spark, gaps.extend_gap_sessions(stored, added, gap_ms), "gap_sessions")

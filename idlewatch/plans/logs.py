@@ -48,6 +48,12 @@ SELECT id, durationMs, numEvents, expired FROM session_snapshot
 WHERE id NOT IN (SELECT id FROM l)
 UNION ALL SELECT * FROM l
 """
+SESSION_TABLE_CHANGES_SQL = f"""
+SELECT l.id, l.durationMs, l.numEvents, l.expired,
+       s.durationMs AS oldDurationMs, s.numEvents AS oldNumEvents, s.expired AS oldExpired
+FROM ({LATEST_PER_KEY_SQL}) AS l LEFT JOIN session_snapshot AS s USING (id)
+WHERE (l.durationMs, l.numEvents, l.expired) IS DISTINCT FROM (s.durationMs, s.numEvents, s.expired)
+"""
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +99,9 @@ def merge_log_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = read_table(spark, table_path(folder, "session_snapshot"), schemas.SESSION_TABLE)
     merged = upsert.merge_latest(snapshot, _log(spark, folder))
     return write_table(spark, merged, "session_snapshot")
+
+
+def session_table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that merging the log into the snapshot adds or changes, with new and old values."""
+    snapshot = read_table(spark, table_path(folder, "session_snapshot"), schemas.SESSION_TABLE)
+    return upsert.changed_rows(snapshot, changelog.table_as_of(_log(spark, folder)))

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from idlewatch import schemas
 from idlewatch.operators import upsert
 from idlewatch.plans.common import write_table
-from idlewatch.runtime import fresh_dir, table_path
+from idlewatch.runtime import fresh_dir, materialize, table_path
 from idlewatch.sources.tables import read_table
 
+# A table stored in parts; their number suits the size of the table, not of the updates.
+PARTS = 64
+PARTED_TABLE = StructType(schemas.SESSION_TABLE.fields + [StructField("part", IntegerType())])
+
 # DuckDB statements of what the jobs return, used to cross-check them.
 _WINNERS = """
 WITH p AS (SELECT DISTINCT ON (seq) * FROM session_patches),
@@ -56,3 +62,32 @@ def upsert_into_empty(spark: SparkSession, folder: str) -> DataFrame:
     target = create_empty_table(spark, fresh_dir(spark, "session_table_empty"))
     merged = upsert.upsert(target, _patches(spark, folder), order="seq")
     return write_table(spark, merged, "session_table")
+
+
+def store_in_parts(table: DataFrame, path: str, parts: int = PARTS) -> None:
+    """Store a session table at ``path`` in parts by the hash of its ids."""
+    placed = table.withColumn("part", upsert.part_of("id", parts))
+    placed.repartition("part").write.partitionBy("part").parquet(path)
+
+
+def upsert_parts(spark: SparkSession, path: str, updates: DataFrame, parts: int = PARTS) -> None:
+    """Upsert ``updates`` (the latest ``seq`` per key wins) into the table stored at ``path``.
+
+    Only parts that receive an update are read and replaced; the files of all others stay.
+    The number of parts must be the one that the table was stored with.
+    """
+    latest = materialize(upsert.winning_updates(updates), "winning_updates")
+    latest = latest.withColumn("part", upsert.part_of("id", parts))
+    touched = [row.part for row in latest.select("part").distinct().collect()]
+    stored = read_table(spark, path, PARTED_TABLE).where(F.col("part").isin(touched))
+    kept = stored.join(latest.select("id").where("id IS NOT NULL"), "id", "left_anti")
+    merged = kept.unionByName(latest).repartition("part")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+
+
+def upsert_touched_parts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Store the snapshot in parts, then upsert the corrections and rewrite only parts that change."""
+    path = path or f"{fresh_dir(spark, 'session_table_parts')}/table"
+    store_in_parts(read_table(spark, table_path(folder, "session_snapshot"), schemas.SESSION_TABLE), path)
+    upsert_parts(spark, path, _patches(spark, folder))
+    return read_table(spark, path, PARTED_TABLE).drop("part")

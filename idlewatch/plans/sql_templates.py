@@ -165,3 +165,12 @@ SELECT id, openBatch, startMs, min(lo) AS earliestMs, startMs - min(lo) AS laten
        count(*) FILTER (WHERE lo < startMs) AS lateBatches
 FROM sl GROUP BY id, openBatch, startMs
 """
+
+
+def label_sql(events: str, k: int) -> str:
+    """Keyed events with the first batch of the session that counted them."""
+    return _timeout_ctes(events, k) + f"""
+SELECT event_id, sessionId, "timestamp", arrival, openBatch
+FROM key_events LEFT JOIN (SELECT id, batchId, openBatch FROM s JOIN sess USING (id, seq)) AS labels
+  ON id = sessionId AND batchId = {ms("arrival")} // 10000 AND "timestamp" IS NOT NULL
+"""

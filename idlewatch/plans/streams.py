@@ -10,21 +10,22 @@ it stopped, and the sinks are idempotent, so a re-applied micro-batch changes
 nothing. Output folders are new folders below the shared checkpoint folder
 unless given.
 
-The sessionizer jobs count every row: one that comes later than ``watermark_ms``
-behind the newest batch clock makes them fail. A longer delay keeps such rows
-and does not postpone expiry.
+The sessionizer jobs count every row, however late it comes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idlewatch import schemas
-from idlewatch.operators.timeouts import Timeout
+from idlewatch.operators.summaries import batch_summaries
+from idlewatch.operators.timeouts import Timeout, sessions_left_open
 from idlewatch.plans.common import (
     LIVE_BATCH_MS,
     LIVE_TIMEOUT_MS,
@@ -38,50 +39,36 @@ from idlewatch.plans.common import (
     visit_rows,
     word_rows,
 )
-from idlewatch.runtime import fresh_dir
-from idlewatch.sources.tables import SHARED_EVENTS, stream_table
+from idlewatch.runtime import fresh_dir, materialize, table_path
+from idlewatch.sources.tables import SHARED_EVENTS, read_table, stream_lines, stream_table
 from idlewatch.streaming.gaps import gap_session_stream
-from idlewatch.streaming.sessionizer import sessionize_stream
-from idlewatch.streaming.sinks import EpochSink, SessionTable, read_epochs
+from idlewatch.streaming.sessionizer import WATERMARK_MS, keyed_state, read_open_sessions, sessionize_stream
+from idlewatch.streaming.sinks import EpochSink, SessionTable, read_epochs, write_epoch
 
 LIVE = Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 HOURLY = Timeout(VISIT_BATCH_MS, VISIT_TIMEOUT_MS)
-WATERMARK_MS = 10_000
 GAP_MS = 180_000
 # Publish a compacted snapshot of a streamed session table every hour of 10 s batches.
 COMPACT_EVERY = 360
 MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def run_to_end(
-    writer: DataStreamWriter, checkpoint: str, name: str | None = None, count_all: bool = False
-) -> StreamingQuery:
-    """Run a streaming query over everything available now, then stop; return the query.
-
-    With ``count_all`` the run fails if the watermark discarded any row.
-    """
+def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Run a streaming query over everything available now, then stop; return the query."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    # Spark keeps the reports of the last micro-batches only, so they are read as they come.
-    dropped: dict[int, int] = {}
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(5)
-        for progress in query.recentProgress:
-            late = sum(o["numRowsDroppedByWatermark"] for o in progress["stateOperators"])
-            dropped[progress["batchId"]] = max(late, dropped.get(progress["batchId"], 0))
-    if query.exception() is not None:
-        raise query.exception()
-    if count_all and any(dropped.values()):
-        raise RuntimeError(
-            f"{sum(dropped.values())} late rows were dropped; "
-            "start again on a new output with a longer watermark delay"
-        )
+    query.awaitTermination()
     return query
 
 
+def run_sessionizer(updates: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Run the sessionizer over everything available now, handing every micro-batch to ``sink``."""
+    with keyed_state(updates.sparkSession):
+        return run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
 def key_event_stream(
     spark: SparkSession,
     folder: str,
@@ -121,12 +108,9 @@ def _updates_to_folder(
     events: DataFrame,
     timeout: Timeout,
     out: str,
-    watermark_ms: int,
 ) -> DataFrame:
-    updates = sessionize_stream(events, timeout, watermark_ms)
-    sink = EpochSink(f"{out}/updates")
-    writer = updates.writeStream.outputMode("update").foreachBatch(sink)
-    run_to_end(writer, f"{out}/checkpoint", count_all=True)
+    updates = sessionize_stream(events, timeout)
+    run_sessionizer(updates, EpochSink(f"{out}/updates", schemas.LOG_COLUMNS), f"{out}/checkpoint")
     return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
 
 
@@ -136,12 +120,10 @@ def _updates_to_table(
     timeout: Timeout,
     root: str,
     reset: bool,
-    watermark_ms: int,
 ) -> DataFrame:
     table = SessionTable(spark, root, COMPACT_EVERY).create(reset)
-    updates = sessionize_stream(events, timeout, watermark_ms)
-    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert_batch)
-    run_to_end(writer, table.checkpoint, count_all=True)
+    updates = sessionize_stream(events, timeout)
+    run_sessionizer(updates, table.upsert_batch, table.checkpoint)
     return table.read()
 
 
@@ -151,12 +133,11 @@ def stream_session_updates(
     out: str | None = None,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Per micro-batch, one update for each key with data or a timeout (update mode)."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "session_updates")
-    return _updates_to_folder(spark, key_event_stream(spark, folder, LIVE, *source), LIVE, out, watermark_ms)
+    return _updates_to_folder(spark, key_event_stream(spark, folder, LIVE, *source), LIVE, out)
 
 
 def stream_session_table(
@@ -166,13 +147,12 @@ def stream_session_table(
     reset: bool = False,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Keyed events through the sessionizer, every micro-batch upserted into the session table."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "session_table")
     events = key_event_stream(spark, folder, LIVE, *source)
-    return _updates_to_table(spark, events, LIVE, root, reset, watermark_ms)
+    return _updates_to_table(spark, events, LIVE, root, reset)
 
 
 def stream_closed_sessions(
@@ -181,33 +161,122 @@ def stream_closed_sessions(
     out: str | None = None,
     file_glob: str = "key_events*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Append every session, once it times out, to a history table of closed sessions."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "closed_sessions")
-    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, *source), LIVE, watermark_ms)
+    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, *source), LIVE)
     closed = updates.where(F.col("expired")).select("batchId", "id", "durationMs", "numEvents")
-    sink = EpochSink(f"{out}/history")
-    writer = closed.writeStream.outputMode("update").foreachBatch(sink)
-    run_to_end(writer, f"{out}/checkpoint", count_all=True)
+    run_sessionizer(closed, EpochSink(f"{out}/history"), f"{out}/checkpoint")
     schema = schemas.SESSION_LOG
     history = read_epochs(spark, f"{out}/history", schema.__class__(schema.fields[:4]))
     return history.drop("epoch")
 
 
+def stream_activity(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per batch, sessions opened, extended and expired, counted inside the running job.
+
+    A batch's expiries can come in a later micro-batch than its data, so every
+    micro-batch stores its own counts and a reader adds them up.
+    """
+    out = out or fresh_dir(spark, "stream_activity")
+    updates = sessionize_stream(key_event_stream(spark, folder, LIVE, file_glob, max_files_per_trigger), LIVE)
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.groupBy("batchId").agg(
+            F.count_if("opened").alias("opened"),
+            F.count_if(~F.col("opened") & ~F.col("expired")).alias("extended"),
+            F.count_if("expired").alias("expired"),
+        )
+        write_epoch(counts, f"{out}/activity", epoch_id)
+
+    run_sessionizer(updates, count, f"{out}/checkpoint")
+    parts = read_epochs(spark, f"{out}/activity", schemas.ACTIVITY)
+    return parts.groupBy("batchId").agg(*(F.sum(c).alias(c) for c in ("opened", "extended", "expired")))
+
+
+def resume_session_stream(
+    spark: SparkSession,
+    folder: str,
+    archive: str,
+    cutover: dt.datetime,
+    out: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A new sessionizer stream that continues the sessions an archive leaves open.
+
+    ``archive`` is a folder whose ``key_events`` table holds the events that arrived
+    before ``cutover``, a time between two batches; ``folder`` is streamed from there
+    on. The open sessions are backfilled once and stored in ``out``; they become the
+    first state of the stream, so a restart goes on from its checkpoint.
+    """
+    out = out or fresh_dir(spark, "resumed_sessions")
+    first_batch = int(cutover.timestamp() * 1000) // LIVE.batch_ms
+    if read_epochs(spark, f"{out}/first_state", schemas.OPEN_SESSIONS, upto=0).isEmpty():
+        old = read_table(spark, table_path(archive, "key_events"), schemas.KEY_EVENTS)
+        old = keyed_rows(old.where(F.col("arrival") < F.lit(cutover)), True, LIVE.batch_ms)
+        last = F.lit(first_batch - 1)
+        write_epoch(sessions_left_open(batch_summaries(old), LIVE.batches, last), f"{out}/first_state", 0)
+    first_state = read_epochs(spark, f"{out}/first_state", schemas.OPEN_SESSIONS, upto=0).drop("epoch")
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob, max_files_per_trigger)
+    events = keyed_rows(raw.where(F.col("arrival") >= F.lit(cutover)), True, LIVE.batch_ms)
+    updates = sessionize_stream(events, LIVE, open_sessions=first_state)
+    run_sessionizer(updates, EpochSink(f"{out}/updates", schemas.LOG_COLUMNS), f"{out}/checkpoint")
+    return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
+
+
+def stream_open_sessions(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    file_glob: str = "line_feed*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Word sessions that the stream holds open, ``id, numEvents, startMs, endMs``, read from its state."""
+    root = table or fresh_dir(spark, "word_table")
+    word_session_stream(spark, folder, root, False, file_glob, max_files_per_trigger)
+    with keyed_state(spark):
+        still_open = read_open_sessions(spark, SessionTable(spark, root).checkpoint)
+        return materialize(still_open.select("id", "numEvents", "startMs", "endMs"), "open_sessions")
+
+
+def text_file_sessions(
+    spark: SparkSession, folder: str, table: str | None = None, timeout_ms: int = LIVE_TIMEOUT_MS, trigger: str = "1 second"
+) -> DataFrame:
+    """Text files of lines to live per-word sessions, upserted into the one-row-per-word table.
+
+    Every line is stamped with the time of its arrival; only a line feed ends one. Runs
+    until the files found at the start are processed, and goes on from there when it
+    is called again with the same ``table``.
+    """
+    session_table = SessionTable(spark, table or fresh_dir(spark, "text_word_table"), COMPACT_EVERY).create()
+    lines = word_rows(stream_lines(spark, "text", {"lineSep": "\n"}, folder), LIVE_BATCH_MS)
+    query = start_session_stream(lines, session_table, Timeout(LIVE_BATCH_MS, timeout_ms), trigger)
+    try:
+        wait_until_caught_up(query)
+    finally:
+        query.stop()
+    return session_table.read()
+
+
 def word_session_updates(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
     file_glob: str = "line_feed*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """The word change stream: per 10 s batch, an update per word with data or a timeout."""
     source = (file_glob, max_files_per_trigger)
     out = out or fresh_dir(spark, "word_updates")
-    return _updates_to_folder(spark, word_stream(spark, folder, *source), LIVE, out, watermark_ms)
+    return _updates_to_folder(spark, word_stream(spark, folder, *source), LIVE, out)
 
 
 def word_session_stream(
@@ -217,12 +286,11 @@ def word_session_stream(
     reset: bool = False,
     file_glob: str = "line_feed*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Lines to per-word sessions, each 10 s batch upserted into the one-row-per-word table."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "word_table")
-    return _updates_to_table(spark, word_stream(spark, folder, *source), LIVE, root, reset, watermark_ms)
+    return _updates_to_table(spark, word_stream(spark, folder, *source), LIVE, root, reset)
 
 
 def visit_session_stream(
@@ -232,12 +300,11 @@ def visit_session_stream(
     reset: bool = False,
     file_glob: str = "events*.parquet",
     max_files_per_trigger: int | None = None,
-    watermark_ms: int = WATERMARK_MS,
 ) -> DataFrame:
     """Shared events with hourly batches and a six-hour timeout, upserted per batch."""
     source = (file_glob, max_files_per_trigger)
     root = table or fresh_dir(spark, "visit_table")
-    return _updates_to_table(spark, visit_stream(spark, folder, *source), HOURLY, root, reset, watermark_ms)
+    return _updates_to_table(spark, visit_stream(spark, folder, *source), HOURLY, root, reset)
 
 
 def stream_upsert_sink(
@@ -333,15 +400,14 @@ def start_session_stream(
     trigger: str = "10 seconds",
     query_name: str | None = None,
     live: bool = True,
-    watermark_ms: int = WATERMARK_MS,
 ) -> StreamingQuery:
     """Start the sessionizer on a stream of ``id, ms, batchId`` rows and upsert into ``table``.
 
     Runs a micro-batch every ``trigger`` until stopped and returns the running
     query. ``live`` selects wall-clock expiry; otherwise sessions expire on
-    the batch clock, as in replays, and rows later than ``watermark_ms`` are dropped.
+    the batch clock, as in replays.
     """
-    updates = sessionize_stream(events, timeout, watermark_ms, live=live)
+    updates = sessionize_stream(events, timeout, live=live)
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(table.upsert_batch)
@@ -350,7 +416,8 @@ def start_session_stream(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with keyed_state(updates.sparkSession):
+        return writer.start()
 
 
 def live_word_session_stream(

@@ -57,6 +57,9 @@ SESSION_TABLE = StructType(
 # The change log: the session updates of every micro-batch.
 SESSION_LOG = StructType([StructField("batchId", LongType())] + SESSION_TABLE.fields)
 
+# What the streaming sessionizer emits: an update and whether it opens a session.
+SESSION_UPDATES = StructType(SESSION_LOG.fields + [StructField("opened", BooleanType())])
+
 # Keyed corrections to the session table, ordered by ``seq``.
 SESSION_PATCHES = StructType([StructField("seq", LongType())] + SESSION_TABLE.fields)
 
@@ -70,5 +73,11 @@ SESSION_STATE = StructType(
     ]
 )
 
+# Sessions still open, with what is needed to continue them.
+OPEN_SESSIONS = StructType([StructField("id", StringType())] + SESSION_STATE.fields)
+
+# What a micro-batch did to the sessions of a batch.
+ACTIVITY = StructType([StructField(c, LongType()) for c in ("batchId", "opened", "extended", "expired")])
+
 TABLE_COLUMNS = [f.name for f in SESSION_TABLE.fields]
 LOG_COLUMNS = [f.name for f in SESSION_LOG.fields]

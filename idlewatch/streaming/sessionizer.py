@@ -11,18 +11,17 @@ values; a session that sees no data for ``K`` batches emits a final row with
   stateless ``mapInPandas`` step, so a hot key crosses the shuffle as a few
   partial rows per chunk rather than as every raw event.
 * Replay mode (default) uses an event-time timer on the batch clock: the
-  timer of a session last fed in batch ``b`` fires once the stream has passed
+  timer of a session last fed in batch ``b`` fires once the stream has reached
   batch ``b + K``, and data in ``b + K`` itself still wins because Spark hands
-  keys with data to the function before it fires timers. A replay of stored
+  keys with data to the processor before it fires timers. A replay of stored
   data is therefore deterministic and equals the batch backfill.
 * Live mode uses a processing-time timer of the timeout duration, as a live
   job against a wall clock does, and folds all rows of a key in one
   micro-batch together.
 
-The watermark is declared on the batch clock with the given delay. Replays
-deliver rows in clock order, so the watermark never drops one; a live source
-must deliver each row within the delay of the newest batch clock seen, as
-Spark drops rows behind the watermark when timers run on event time.
+The watermark trails the newest batch by ten seconds and only moves the timers. Spark
+drops rows behind the watermark when timers run on event time, so the column that
+carries it is set a century ahead of the batch clock: no row is ever late.
 An expiry is written in the micro-batch after the one that passes its batch
 (the watermark advances between micro-batches); its ``batchId`` is the batch
 in which the session timed out.
@@ -31,17 +30,23 @@ in which the session timed out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from idlewatch.operators.timeouts import Timeout
-from idlewatch.schemas import SESSION_LOG, SESSION_STATE
+from idlewatch.schemas import SESSION_STATE, SESSION_UPDATES
 
+WATERMARK_MS = 10_000
+_NEVER_LATE_MS = 100 * 365 * 86_400_000
 _PARTIAL_SCHEMA = "id string, batchId bigint, n bigint, lo bigint, hi bigint"
 _INT_MAX = 2147483647
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def precombine(events: DataFrame) -> DataFrame:
@@ -59,108 +64,119 @@ def precombine(events: DataFrame) -> DataFrame:
     return events.select("id", "ms", "batchId").mapInPandas(combine, _PARTIAL_SCHEMA)
 
 
-def session_step(timeout: Timeout, delay_ms: int, live: bool):
-    """Build the per-key state function for ``applyInPandasWithState``."""
-    k = timeout.batches
-    width = timeout.batch_ms
-    timeout_ms = timeout.timeout_ms
-    int_max = _INT_MAX
-    columns = ["batchId", "id", "durationMs", "numEvents", "expired"]
-
-    # Everything the function calls is defined in this closure, so it is
-    # shipped to executors by value and needs no installed package there.
-    def _update_row(batch: int, key: str, n: int, start: int, end: int, expired: bool) -> dict:
-        if n > int_max:
-            raise ArithmeticError(f"numEvents of {key!r} exceeds the INT range")
-        return {
-            "batchId": int(batch),
-            "id": key,
-            "durationMs": int(end - start),
-            "numEvents": int(n),
-            "expired": bool(expired),
-        }
-
-    def step(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (ident,) = key
-        if state.hasTimedOut:
-            n, start, end, last = state.get
-            state.remove()
-            yield pd.DataFrame([_update_row(last + k, ident, n, start, end, True)], columns=columns)
-            return
-        parts: dict[int, list[int]] = {}
-        for pdf in chunks:
-            cols = zip(
-                pdf["batchId"].tolist(), pdf["n"].tolist(), pdf["lo"].tolist(), pdf["hi"].tolist()
-            )
-            for b, pn, plo, phi in cols:
-                cur = parts.get(b)
-                if cur is None:
-                    parts[b] = [pn, plo, phi]
+def session_processor(timeout: Timeout, live: bool) -> StatefulProcessor:
+    """The sessionizer of one key.
+
+    The class is defined here so that it is shipped to executors by value and
+    needs no installed package there.
+    """
+    k, width, timeout_ms = timeout.batches, timeout.batch_ms, timeout.timeout_ms
+    delay, int_max, state_schema = WATERMARK_MS, _INT_MAX, SESSION_STATE
+
+    class Sessions(StatefulProcessor):
+        """Keeps ``numEvents, startMs, endMs, lastBatch`` of the key's open session."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.session = handle.getValueState("session", state_schema)
+
+        def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+            session = tuple(initialState[name] for name in state_schema.fieldNames())
+            self._keep(session, None, timerValues)
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+            parts: dict[int, tuple[int, int, int]] = {}
+            for row in rows:
+                n, lo, hi = parts.get(row.batchId, (0, row.lo, row.hi))
+                parts[row.batchId] = (n + row.n, min(lo, row.lo), max(hi, row.hi))
+            if live and parts:
+                # A live micro-batch is one batch: all its rows of the key count together.
+                counts, lows, highs = zip(*parts.values())
+                parts = {max(parts): (sum(counts), min(lows), max(highs))}
+            before = session = self.session.get() if self.session.exists() else None
+            for batch in sorted(parts):
+                n, lo, hi = parts[batch]
+                # Live sessions end by the wall clock alone, however far the line time jumps.
+                if session is not None and not live and batch - session[3] > k:
+                    yield self._update(key, session, session[3] + k, expired=True)
+                    session = None
+                opened = session is None
+                if opened:
+                    session = (n, lo, hi, batch)
                 else:
-                    cur[0] += pn
-                    cur[1] = min(cur[1], plo)
-                    cur[2] = max(cur[2], phi)
-        if live and parts:
-            # A live micro-batch is one batch: all its rows of the key count together.
-            values = list(parts.values())
-            merged = [
-                sum(p[0] for p in values),
-                min(p[1] for p in values),
-                max(p[2] for p in values),
-            ]
-            parts = {max(parts): merged}
-        session = list(state.get) if state.exists else None
-        rows = []
-        for b in sorted(parts):
-            pn, plo, phi = parts[b]
-            # Live sessions end by the wall clock alone, however far the line time jumps.
-            if session is not None and not live and b - session[3] > k:
-                n, start, end, last = session
-                rows.append(_update_row(last + k, ident, n, start, end, True))
-                session = None
-            if session is None:
-                session = [pn, plo, phi, b]
-            else:
-                session[0] += pn
-                session[2] = max(session[2], phi)
-                session[3] = max(session[3], b)
-            n, start, end, last = session
-            rows.append(_update_row(last, ident, n, start, end, False))
-        if session is None:
-            return
-        state.update(tuple(session))
-        if live:
-            state.setTimeoutDuration(timeout_ms)
-        else:
-            fire_after = (session[3] + k) * width - delay_ms - 1
-            state.setTimeoutTimestamp(max(fire_after, state.getCurrentWatermarkMs(), 1))
-        yield pd.DataFrame(rows, columns=columns)
-
-    return step
+                    session = (session[0] + n, session[1], max(session[2], hi), max(session[3], batch))
+                yield self._update(key, session, session[3], opened=opened)
+            if session is not None:
+                self._keep(session, before, timerValues)
+
+        def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+            if self.session.exists():
+                session = self.session.get()
+                self.session.clear()
+                yield self._update(key, session, session[3] + k, expired=True)
+
+        def _keep(self, session: tuple, before: tuple | None, timerValues: TimerValues) -> None:
+            """Store the session and move its timer."""
+            self.session.update(session)
+            if live:
+                for due in list(self.handle.listTimers()):
+                    self.handle.deleteTimer(due)
+                self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + timeout_ms)
+            elif before is None or before[3] != session[3]:
+                if before is not None:
+                    self.handle.deleteTimer(self._due(before))
+                self.handle.registerTimer(self._due(session))
+
+        def _due(self, session: tuple) -> int:
+            return (session[3] + k) * width - delay - 1
+
+        def _update(self, key: tuple, session: tuple, batch: int, opened: bool = False, expired: bool = False) -> Row:
+            n, start, end, _ = session
+            if n > int_max:
+                raise ArithmeticError(f"numEvents of {key[0]!r} exceeds the INT range")
+            return Row(batchId=batch, id=key[0], durationMs=end - start, numEvents=n, expired=expired, opened=opened)
+
+    return Sessions()
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start sessionizers inside this: they need the state store that keeps single values on disk."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE) if before is None else spark.conf.set(_STATE_STORE, before)
 
 
 def sessionize_stream(
-    events: DataFrame,
-    timeout: Timeout = Timeout(),
-    watermark_delay_ms: int = 10_000,
-    live: bool = False,
-    output_mode: str = "update",
+    events: DataFrame, timeout: Timeout = Timeout(), live: bool = False, open_sessions: DataFrame | None = None
 ) -> DataFrame:
-    """Stream of session updates ``batchId, id, durationMs, numEvents, expired``.
+    """Stream of updates ``batchId, id, durationMs, numEvents, expired, opened``.
 
-    ``events`` holds ``id, ms, batchId`` with nulls already removed.
+    ``events`` holds ``id, ms, batchId`` with nulls already removed. ``opened`` marks the
+    first update of a session. ``open_sessions`` has one row per key, ``id, numEvents,
+    startMs, endMs, lastBatch``: sessions that a new stream continues; a restarted one
+    has them in its state already. Start the query inside :func:`keyed_state`.
     """
-    partial = precombine(events).withColumn(
-        "clock", F.timestamp_millis(F.col("batchId") * F.lit(timeout.batch_ms))
-    )
-    watermarked = partial.withWatermark("clock", f"{int(watermark_delay_ms)} milliseconds")
-    mode = GroupStateTimeout.ProcessingTimeTimeout if live else GroupStateTimeout.EventTimeTimeout
-    return watermarked.groupBy("id").applyInPandasWithState(
-        session_step(timeout, int(watermark_delay_ms), live),
-        SESSION_LOG,
-        SESSION_STATE,
-        output_mode,
-        mode,
+    ahead = F.timestamp_millis(F.col("batchId") * F.lit(timeout.batch_ms) + F.lit(_NEVER_LATE_MS))
+    partial = precombine(events).withColumn("clock", ahead)
+    watermarked = partial.withWatermark("clock", f"{_NEVER_LATE_MS + WATERMARK_MS} milliseconds")
+    return watermarked.groupBy("id").transformWithState(
+        session_processor(timeout, live),
+        SESSION_UPDATES,
+        "Update",
+        "ProcessingTime" if live else "EventTime",
+        None if open_sessions is None else open_sessions.groupBy("id"),
     )
+
+
+def read_open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that a sessionizer's state holds: ``id, numEvents, startMs, endMs, lastBatch``.
+
+    Reads the state as of the last finished micro-batch and leaves it as it is. The
+    stream may be running or stopped. Use the result inside :func:`keyed_state`.
+    """
+    state = spark.read.format("statestore").option("stateVarName", "session").load(checkpoint)
+    return state.select("key.id", "value.*")

@@ -21,6 +21,10 @@ CHECKS = [
     (keyed.key_session_stats, keyed.KEY_SESSION_STATS_SQL),
     (keyed.event_session_activity, keyed.EVENT_SESSION_ACTIVITY_SQL),
     (keyed.session_lateness, keyed.SESSION_LATENESS_SQL),
+    (keyed.label_session_events, keyed.LABEL_SESSION_EVENTS_SQL),
+    (keyed.daily_changelog, keyed.SESSION_CHANGELOG_SQL),
+    (logs.session_table_changes, logs.SESSION_TABLE_CHANGES_SQL),
+    (patches.upsert_touched_parts, patches.UPSERT_PATCHES_SQL),
     (visits.visit_sessions, visits.VISIT_SESSIONS_SQL),
     (visits.visit_summary, visits.VISIT_SUMMARY_SQL),
     (visits.visit_changelog, visits.VISIT_CHANGELOG_SQL),
