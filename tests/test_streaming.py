@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from idlewatch import schemas
 from idlewatch.operators import summaries, timeouts
 from idlewatch.plans.common import keyed_rows
-from idlewatch.plans.streams import run_to_end
+from idlewatch.plans.streams import run_sessionizer, run_to_end
 from idlewatch.sources.tables import read_table, stream_table
-from idlewatch.streaming.sessionizer import sessionize_stream
+from idlewatch.streaming.sessionizer import keyed_state, read_open_sessions, sessionize_stream
 from idlewatch.streaming.sinks import EpochSink, SessionTable, read_epochs
 
 UTC = dt.timezone.utc
@@ -75,20 +75,18 @@ def test_replay_with_restart_equals_backfill(spark):
 
     def run():
         events = keyed_rows(stream_table(spark, src, schemas.KEY_EVENTS), True, live.batch_ms)
-        updates = sessionize_stream(events, live)
-        sink = EpochSink(f"{out}/updates")
-        writer = updates.writeStream.outputMode("update").foreachBatch(sink)
-        return run_to_end(writer, f"{out}/checkpoint")
+        return run_sessionizer(sessionize_stream(events, live), EpochSink(f"{out}/updates"), f"{out}/checkpoint")
 
     _write_events(src, "part-1.parquet", first)
     run()
     _write_events(src, "part-2.parquet", second)
-    query = run()
+    run()
     streamed = read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
     # The state holds one row per session still open: nothing is evaluated twice.
     latest = streamed.groupBy("id").agg(F.max_by("expired", "batchId").alias("expired"))
     still_open = latest.where(~F.col("expired")).count()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == still_open
+    with keyed_state(spark):
+        assert read_open_sessions(spark, f"{out}/checkpoint").count() == still_open
     batch = keyed_rows(read_table(spark, src, schemas.KEY_EVENTS), True, live.batch_ms)
     expected = timeouts.changelog(summaries.batch_summaries(batch), live.batches)
     assert _collect(streamed) == _collect(expected)
@@ -276,22 +274,21 @@ def test_live_sessions_outlast_jumps_of_line_time(spark, tmp_path):
     assert (rows["tea"].durationMs, rows["tea"].expired) == (3_600_000, False)
 
 
-def test_late_rows_count_or_stop_the_job(spark, tmp_path):
+def test_late_rows_count(spark, tmp_path):
+    """The last file holds rows from a minute and from ten years before the others."""
     from idlewatch.plans.streams import stream_session_table
 
     src = tmp_path / "events"
     src.mkdir()
     at = [0, 100, 200, 210, 150]
     rows = [(i, "a", T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=s)) for i, s in enumerate(at)]
+    rows.append((9, "b", T0, T0 - dt.timedelta(days=3650)))
     for n, part in enumerate([rows[:3], rows[3:4], rows[4:]]):
         _write_events(src, f"key_events-{n}.parquet", part)
         os.utime(src / f"key_events-{n}.parquet", (1000 + n, 1000 + n))
-    kept = stream_session_table(
-        spark, str(src), str(tmp_path / "kept"), max_files_per_trigger=1, watermark_ms=120_000
-    )
-    assert _collect(kept) == [("a", 210_000, 5, False)]
-    with pytest.raises(RuntimeError, match="1 late rows"):
-        stream_session_table(spark, str(src), str(tmp_path / "lost"), max_files_per_trigger=1)
+    for _ in range(2):
+        table = stream_session_table(spark, str(src), str(tmp_path / "table"), max_files_per_trigger=1)
+        assert [r[:3] for r in _collect(table)] == [("a", 210_000, 5), ("b", 0, 1)]
 
 
 @pytest.mark.parametrize("compacted", [False, True])
