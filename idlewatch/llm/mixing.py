@@ -141,7 +141,7 @@ def plan_mix(
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = materialize(targets.withColumn("whole", whole), "mix_targets")
     gap = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
-    budgets = targets.where("source_size > 0").select("source", gap.alias("gap"), "docs")
+    budgets = targets.where("source_size > 0").select("source", gap.alias("gap"), "docs").where("gap > 0")
     bounds = _thresholds(sized, budgets, final_docs).withColumnRenamed("source", "of")
     plan = targets.join(bounds, F.col("source").eqNullSafe(F.col("of")), "left")
     return sized, materialize(plan.select("source", "source_size", "target", "whole", "low", "picked"), "mix_plan")

@@ -23,6 +23,8 @@ from idlewatch.llm.words import as_text, slices, split_words
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _CACHED_WORDS = 1 << 20
+# Text that is split at a time; what this takes in memory is many times as large.
+_SLICE_BYTES = 2 << 20
 # Latin letters whose lower case does not depend on their neighbours.
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įĲ-ž]+").fullmatch
 # How byte-level vocabularies write bytes: printable ones as themselves, the others as
@@ -172,7 +174,7 @@ def pack_documents(
 
         for batch in batches:
             texts = as_text(batch.column("text"))
-            for first, part in slices(texts):
+            for first, part in slices(texts, _SLICE_BYTES):
                 coded, per_text = encode_texts(part, tokenizer, cache)
                 doc_ids.append(batch.column("doc_id").slice(first, len(part)))
                 ids.append(coded)

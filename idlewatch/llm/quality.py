@@ -26,6 +26,8 @@ from idlewatch.llm.words import WordBatch, as_text, slices, split_words, sum_by_
 _LETTERS, _SHAPES, _DIMS = 1536, 512, 32
 _BUCKETS = _LETTERS + _SHAPES
 _HIDDEN = 32
+# Text that is split at a time; what this takes in memory is many times as large.
+_SLICE_BYTES = 2 << 20
 # Bytes by kind: lower case and non-ASCII letters, upper case, digits, the rest as they are.
 _KINDS = bytes(
     ord("a") if chr(b).islower() or b > 127 else ord("A") if chr(b).isupper() else ord("0") if chr(b).isdigit() else b
@@ -54,7 +56,7 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_BUCKETS * _BUCKETS, dtype=np.int64)
         for batch in batches:
-            for _, part in slices(as_text(batch.column("text"))):
+            for _, part in slices(as_text(batch.column("text")), _SLICE_BYTES):
                 words = split_words(part)
                 owner = words.text_of_word()
                 adjacent = owner[1:] == owner[:-1]
@@ -107,7 +109,7 @@ class QualityModel:
     temperature: float = 1.0
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        parts = [pool(split_words(part), self.vectors) for _, part in slices(texts)]
+        parts = [pool(split_words(part), self.vectors) for _, part in slices(texts, _SLICE_BYTES)]
         return np.concatenate(parts) if parts else np.zeros((0, 2 * _DIMS + 2), dtype=np.float32)
 
     def logits(self, features: np.ndarray) -> np.ndarray:
