@@ -29,18 +29,19 @@ def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame], best:
 
     ``group`` gets the rows with their number as ``doc_id`` and returns ``doc_id, member_of``,
     so rows that share an id or have none are told apart. Joins are on that number alone,
-    which spreads large groups.
+    which spreads large groups. Rows are kept whole in a column of their own, so theirs can
+    have any name.
     """
-    numbers = {"row_number": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*docs.columns)}
-    numbered = materialize(docs.withColumns(numbers), "numbered_documents")
-    groups = group(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    numbers = [F.monotonically_increasing_id().alias("row_number"), F.xxhash64(*docs.columns).alias("row_hash")]
+    numbered = materialize(docs.select(F.struct("*").alias("document"), *numbers), "numbered_documents")
+    groups = group(numbered.select(F.col("row_number").alias("doc_id"), "document.text"))
     members = groups.select(F.col("doc_id").alias("row_number"), "member_of").join(
-        numbered.select("row_number", "row_hash", "doc_id"), "row_number"
+        numbered.select("row_number", "row_hash", "document.doc_id"), "row_number"
     )
     members = materialize(members, "document_groups")
     chosen = members.groupBy("member_of").agg(best.alias("best")).select("best.row_number")
     dropped = members.join(chosen, "row_number", "left_anti").select("row_number")
-    return numbered.join(dropped, "row_number", "left_anti").select(*docs.columns)
+    return numbered.join(dropped, "row_number", "left_anti").select("document.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
