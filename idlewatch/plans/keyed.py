@@ -18,7 +18,7 @@ from idlewatch.plans import sql_templates as sql
 from idlewatch.plans.common import LIVE_BATCH_MS, LIVE_TIMEOUT_MS, keyed_events, keyed_rows, write_table
 from idlewatch.runtime import fresh_dir, materialize, table_path
 from idlewatch.sources.tables import read_table
-from idlewatch.streaming.sinks import read_epochs, write_epoch
+from idlewatch.streaming.sinks import newest_version, read_epochs, write_epoch, write_version
 
 LIVE = timeouts.Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 GAP_MS = 180_000
@@ -125,15 +125,16 @@ def add_day(spark: SparkSession, folder: str, out: str, day: int) -> None:
     raw = read_table(spark, table_path(folder, "key_events"), schemas.KEY_EVENTS)
     today = raw.where((F.col("arrival") >= start) & (F.col("arrival") < start + F.expr("INTERVAL 1 DAY")))
     today = materialize(summaries.batch_summaries(keyed_rows(today, True, LIVE.batch_ms)), "day_summaries")
-    earlier = read_epochs(spark, f"{out}/open", schemas.OPEN_SESSIONS, upto=day - 1)
-    newest = earlier.agg(F.max("epoch")).scalar()
-    carried = timeouts.carried_over(earlier.where(F.col("epoch") == newest))
-    together = materialize(today.unionByName(carried), "day_with_open_sessions")
+    earlier = newest_version(spark, f"{out}/open", before=day)
+    together = today
+    if earlier:
+        still_open = spark.read.schema(schemas.OPEN_SESSIONS).parquet(earlier[1])
+        together = materialize(today.unionByName(timeouts.carried_over(still_open)), "day_with_open_sessions")
     log = timeouts.changelog(together, LIVE.batches, clock=today)
     first_batch = day * 86_400_000 // LIVE.batch_ms
     write_epoch(log.where(F.col("expired") | (F.col("batchId") >= first_batch)), f"{out}/log", day)
     left = timeouts.sessions_left_open(together, LIVE.batches, timeouts.last_batch(today))
-    write_epoch(left, f"{out}/open", day)
+    write_version(left, f"{out}/open", day)
 
 
 def daily_changelog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -142,14 +143,14 @@ def daily_changelog(spark: SparkSession, folder: str, out: str | None = None) ->
     With ``out`` from an earlier run, only the days after its last one are added.
     """
     out = out or fresh_dir(spark, "daily_changelog")
-    done = read_epochs(spark, f"{out}/open", schemas.OPEN_SESSIONS).agg(F.max("epoch")).first()[0]
+    done = newest_version(spark, f"{out}/open")
     events = keyed_events(spark, folder, clock=True, batch_ms=LIVE.batch_ms)
     day = F.floor(F.col("batchId") * LIVE.batch_ms / 86_400_000).alias("day")
     days = sorted(row.day for row in events.select(day).distinct().collect())
     for day in days:
-        if done is None or day > done:
+        if done is None or day > done[0]:
             add_day(spark, folder, out, day)
-    return read_epochs(spark, f"{out}/log", schemas.SESSION_LOG).drop("epoch")
+    return read_epochs(spark, f"{out}/log", schemas.SESSION_LOG)
 
 
 def extend_gap_sessions(spark: SparkSession, folder: str, since: dt.datetime, gap_ms: int = GAP_MS) -> DataFrame:

@@ -43,12 +43,19 @@ from idlewatch.runtime import fresh_dir, materialize, table_path
 from idlewatch.sources.tables import SHARED_EVENTS, read_table, stream_lines, stream_table
 from idlewatch.streaming.gaps import gap_session_stream
 from idlewatch.streaming.sessionizer import WATERMARK_MS, keyed_state, read_open_sessions, sessionize_stream
-from idlewatch.streaming.sinks import EpochSink, SessionTable, read_epochs, write_epoch
+from idlewatch.streaming.sinks import (
+    EpochSink,
+    SessionTable,
+    newest_version,
+    read_epochs,
+    write_epoch,
+    write_version,
+)
 
 LIVE = Timeout(LIVE_BATCH_MS, LIVE_TIMEOUT_MS)
 HOURLY = Timeout(VISIT_BATCH_MS, VISIT_TIMEOUT_MS)
 GAP_MS = 180_000
-# Publish a compacted snapshot of a streamed session table every hour of 10 s batches.
+# Write a streamed session table as a new version every hour of 10 s batches.
 COMPACT_EVERY = 360
 MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -111,7 +118,7 @@ def _updates_to_folder(
 ) -> DataFrame:
     updates = sessionize_stream(events, timeout)
     run_sessionizer(updates, EpochSink(f"{out}/updates", schemas.LOG_COLUMNS), f"{out}/checkpoint")
-    return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
+    return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG)
 
 
 def _updates_to_table(
@@ -169,8 +176,7 @@ def stream_closed_sessions(
     closed = updates.where(F.col("expired")).select("batchId", "id", "durationMs", "numEvents")
     run_sessionizer(closed, EpochSink(f"{out}/history"), f"{out}/checkpoint")
     schema = schemas.SESSION_LOG
-    history = read_epochs(spark, f"{out}/history", schema.__class__(schema.fields[:4]))
-    return history.drop("epoch")
+    return read_epochs(spark, f"{out}/history", schema.__class__(schema.fields[:4]))
 
 
 def stream_activity(
@@ -219,17 +225,18 @@ def resume_session_stream(
     """
     out = out or fresh_dir(spark, "resumed_sessions")
     first_batch = int(cutover.timestamp() * 1000) // LIVE.batch_ms
-    if read_epochs(spark, f"{out}/first_state", schemas.OPEN_SESSIONS, upto=0).isEmpty():
+    stored = newest_version(spark, f"{out}/first_state")
+    if stored is None:
         old = read_table(spark, table_path(archive, "key_events"), schemas.KEY_EVENTS)
         old = keyed_rows(old.where(F.col("arrival") < F.lit(cutover)), True, LIVE.batch_ms)
-        last = F.lit(first_batch - 1)
-        write_epoch(sessions_left_open(batch_summaries(old), LIVE.batches, last), f"{out}/first_state", 0)
-    first_state = read_epochs(spark, f"{out}/first_state", schemas.OPEN_SESSIONS, upto=0).drop("epoch")
+        still_open = sessions_left_open(batch_summaries(old), LIVE.batches, F.lit(first_batch - 1))
+        stored = first_batch, write_version(still_open, f"{out}/first_state", first_batch)
+    first_state = spark.read.schema(schemas.OPEN_SESSIONS).parquet(stored[1])
     raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob, max_files_per_trigger)
     events = keyed_rows(raw.where(F.col("arrival") >= F.lit(cutover)), True, LIVE.batch_ms)
     updates = sessionize_stream(events, LIVE, open_sessions=first_state)
     run_sessionizer(updates, EpochSink(f"{out}/updates", schemas.LOG_COLUMNS), f"{out}/checkpoint")
-    return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
+    return read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG)
 
 
 def stream_open_sessions(

@@ -1,13 +1,12 @@
-"""Idempotent micro-batch sinks for ``foreachBatch`` and their readers.
-
-Every micro-batch is written with a single action (the batch is evaluated
-once) into ``<folder>/block=<id / 1000>/epoch=<id>/attempt=<uuid>``. Nothing is
-overwritten or deleted: a retried or replayed micro-batch writes a new attempt
-folder, and readers keep exactly one attempt per epoch. A commit moves its files
-one by one and then adds ``_SUCCESS``, so only folders that hold this marker
-count: an attempt or snapshot cut short by a crash is ignored and written again.
-Re-applying a micro-batch therefore never changes what readers see, and copies
-of input rows inside one are kept as they are.
+"""Micro-batch sinks for ``foreachBatch``: plain Parquet folders that Spark appends to.
+
+Every row carries the ``epoch`` of its micro-batch. A micro-batch that is applied
+again after a crash appends equal rows, and readers count equal rows of an epoch
+once, so nothing has to be overwritten or deleted. A reader that comes while a
+micro-batch is being committed can see a part of its rows early.
+
+A table that is replaced whole gets a new folder for each version; a list beside
+it names the folder once it is complete.
 """
 
 from __future__ import annotations
@@ -16,29 +15,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from idlewatch.operators.upsert import latest_per_key
 from idlewatch.schemas import SESSION_LOG, TABLE_COLUMNS
 
-# Epochs are filed in blocks, so that a reader lists only the recent ones.
-_BLOCK = 1000
+_VERSIONS = "number bigint, folder string"
+
+
+def _with_epoch(schema: StructType) -> StructType:
+    return StructType([*schema.fields]).add("epoch", LongType())
+
+
+def _read(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of a Parquet folder; none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
-    """Write one micro-batch as a new attempt of epoch ``epoch_id``.
+    """Append the rows of one micro-batch to ``folder``."""
+    df.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("append").parquet(folder)
 
-    Attempt names start with a letter so partition discovery always reads
-    them as strings.
-    """
-    attempt = "a" + uuid.uuid4().hex
-    epoch = f"block={int(epoch_id) // _BLOCK}/epoch={int(epoch_id)}"
-    df.write.mode("errorifexists").parquet(f"{folder}/{epoch}/attempt={attempt}")
+
+def read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_epoch` stored, equal rows of a micro-batch once."""
+    return _read(spark, folder, _with_epoch(schema)).distinct().drop("epoch")
 
 
 class EpochSink:
-    """``foreachBatch`` callback writing each micro-batch under its batch id."""
+    """``foreachBatch`` callback appending each micro-batch to a folder."""
 
     def __init__(self, folder: str, columns: list[str] | None = None):
         self.folder = folder
@@ -49,50 +60,37 @@ class EpochSink:
         write_epoch(out, self.folder, epoch_id)
 
 
-def _numbered(spark: SparkSession, pattern: str, name: str) -> list[tuple[int, str]]:
-    """Paths that match ``pattern``, in order, each with the number in its part ``name=<number>``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    paths = [status.getPath().toString() for status in found]
-    return sorted((int(p.rsplit(f"/{name}=", 1)[1].split("/")[0]), p) for p in paths)
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the newest version listed in ``root``, below ``before`` if given."""
+    listed = _read(spark, f"{root}/versions", _VERSIONS)
+    if before is not None:
+        listed = listed.where(F.col("number") < before)
+    newest = listed.agg(F.max(F.struct("number", "folder"))).first()[0]
+    return tuple(newest) if newest else None
 
 
-def read_epochs(
-    spark: SparkSession, folder: str, schema: StructType, after: int = -1, upto: int | None = None
-) -> DataFrame:
-    """Rows of the epochs after ``after`` and up to ``upto``, one complete attempt per epoch.
+def _list_version(spark: SparkSession, root: str, number: int, folder: str) -> None:
+    row = spark.createDataFrame([(number, folder)], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/versions")
 
-    Adds the ``epoch`` column. An empty or missing folder gives no rows. Files of
-    other epochs are not opened, and blocks that end before ``after`` not listed.
-    """
-    attempts: dict[int, str] = {}
-    for block, path in _numbered(spark, f"{folder}/block=*", "block"):
-        if block >= (after + 1) // _BLOCK:
-            for epoch, marker in _numbered(spark, f"{path}/epoch=*/attempt=*/_SUCCESS", "epoch"):
-                attempts.setdefault(epoch, marker.removesuffix("/_SUCCESS"))
-    paths = [p for e, p in attempts.items() if e > after and (upto is None or e <= upto)]
-    if not paths:
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))
-    rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-    return rows.select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("epoch"))
+
+def write_version(df: DataFrame, root: str, number: int, parent: str | None = None) -> str:
+    """Write ``df`` to a new folder below ``parent`` (or ``root``), then list it as version ``number``."""
+    folder = f"{parent or root}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    _list_version(df.sparkSession, root, number, folder)
+    return folder
 
 
 class SessionTable:
     """A one-row-per-key session table upserted by micro-batches (merge on read).
 
-    Layout below ``root``: ``generations`` (append-only text rows with the
-    generation numbers), and per generation ``g=<n>/log`` (the update batches,
-    see :func:`write_epoch`), ``g=<n>/snapshot/upto=<e>`` (compacted copies of
-    the table as of epoch ``e``) and ``g=<n>/checkpoint`` (the stream's
-    checkpoint). A reset starts a new generation with an empty table and a new
-    checkpoint; earlier generations stay untouched.
-
-    Reading takes the newest snapshot and, per key, the latest update among the
-    epochs after it: exactly what merging every batch in order into an empty
-    table leaves (matched rows replaced whole, new keys inserted, nothing
-    deleted). Compaction bounds that read: every ``compact_every`` epochs the
-    sink publishes a new snapshot into a new folder, so no path being read is
-    ever rewritten.
+    Updates are appended to the folder of the current version, and reading keeps
+    each key's latest one: what merging every micro-batch in order into an empty
+    table leaves (matched rows replaced whole, new keys inserted, nothing deleted).
+    Every ``compact_every`` micro-batches the table is written as a new version with
+    one row per key, which bounds what a reader has to go through. A reset starts
+    an empty version with a stream checkpoint of its own; earlier ones stay.
 
     The latest update is the one with the largest ``(epoch, batchId)``: a batch
     of a live sessionizer can be split across micro-batches, whose later part
@@ -106,89 +104,45 @@ class SessionTable:
         self.root = root.rstrip("/")
         self.compact_every = int(compact_every)
         self.by_batch = by_batch
-        self.generation = self._current_generation()
-
-    def _current_generation(self) -> int | None:
-        try:
-            gens = self.spark.read.text(f"{self.root}/generations")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        top = gens.agg(F.max(F.col("value").cast("bigint"))).first()[0]
-        return int(top) if top is not None else None
 
     def create(self, reset: bool = False) -> SessionTable:
-        """Create the table if missing; with ``reset``, start a new empty generation."""
-        if self.generation is None or reset:
-            new = (self.generation or 0) + 1
-            self.spark.createDataFrame([(str(new),)], "value string").coalesce(1).write.mode(
-                "append"
-            ).text(f"{self.root}/generations")
-            self.generation = new
+        """Create the table if missing; with ``reset``, start again from an empty one."""
+        current = newest_version(self.spark, self.root)
+        if current is None or reset:
+            number = current[0] + 1 if current else 0
+            _list_version(self.spark, self.root, number, f"{self.root}/start-{number}/{uuid.uuid4().hex}")
         return self
 
-    def _require(self) -> int:
-        if self.generation is None:
+    def _current(self) -> tuple[int, str]:
+        current = newest_version(self.spark, self.root)
+        if current is None:
             raise ValueError(f"no session table at {self.root}; call create() first")
-        return self.generation
-
-    @property
-    def log_folder(self) -> str:
-        return f"{self.root}/g={self._require()}/log"
-
-    @property
-    def snapshot_folder(self) -> str:
-        return f"{self.root}/g={self._require()}/snapshot"
+        return current
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/g={self._require()}/checkpoint"
+        """Where the stream that feeds this table keeps its checkpoint."""
+        return self._current()[1].rsplit("/", 1)[0] + "/checkpoint"
 
     def upsert_batch(self, updates: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch of updates (``batchId`` and the table columns)."""
-        write_epoch(updates.select(*SESSION_LOG.fieldNames()), self.log_folder, epoch_id)
+        write_epoch(updates.select(*SESSION_LOG.fieldNames()), self._current()[1], epoch_id)
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            self.compact(epoch_id)
+            self.compact()
 
-    def _latest_snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
-        """Epoch and folder of the newest complete snapshot, at ``upto`` at the latest."""
-        for epoch, path in reversed(_numbered(self.spark, f"{self.snapshot_folder}/upto=*", "upto")):
-            if upto is None or epoch <= upto:
-                complete = _numbered(self.spark, f"{path}/attempt=*/_SUCCESS", "upto")
-                if complete:
-                    return epoch, complete[0][1].removesuffix("/_SUCCESS")
-        return None
+    def compact(self) -> None:
+        """Write the table as a new version that holds one row per key."""
+        number, folder = self._current()
+        write_version(self._latest(folder), self.root, number + 1, folder.rsplit("/", 1)[0])
 
     def read(self) -> DataFrame:
         """The table as it stands: one row per key."""
-        return self._as_of(None).select(*TABLE_COLUMNS)
-
-    def compact(self, upto_epoch: int) -> None:
-        """Publish the table as of ``upto_epoch`` as a new snapshot folder."""
-        snapshot = self._latest_snapshot()
-        if snapshot is not None and snapshot[0] >= upto_epoch:
-            return
-        attempt = "a" + uuid.uuid4().hex
-        self._as_of(upto_epoch).write.mode("errorifexists").parquet(
-            f"{self.snapshot_folder}/upto={int(upto_epoch)}/attempt={attempt}"
-        )
-
-    def _as_of(self, upto_epoch: int | None) -> DataFrame:
-        """The table after the epochs up to ``upto_epoch`` or all, with each row's ``batchId``."""
-        snapshot = self._latest_snapshot(upto_epoch)
-        after = snapshot[0] if snapshot else -1
-        log = read_epochs(self.spark, self.log_folder, SESSION_LOG, after, upto_epoch)
-        values = [c for c in SESSION_LOG.fieldNames() if c != "id"]
+        return self._latest(self._current()[1]).select(*TABLE_COLUMNS)
+
+    def _latest(self, folder: str) -> DataFrame:
+        """Each key's latest update, with its ``batchId`` and ``epoch``."""
+        rows = _read(self.spark, folder, _with_epoch(SESSION_LOG))
         # A struct order makes the aggregation sort based; compaction bounds how much it reads.
         order = F.col("batchId") if self.by_batch else F.struct("epoch", "batchId")
-        newer = latest_per_key(log.withColumn("_order", order), order="_order", values=values)
-        if snapshot is None:
-            return newer
-        # Keys are unique on both sides, so the later row replaces the earlier whole.
-        base = self.spark.read.schema(SESSION_LOG).parquet(snapshot[1]).select("id", *values)
-        if self.by_batch:
-            kept = base.select(F.col("id").alias("_id"), F.col("batchId").alias("_batch"))
-            overtaken = (F.col("id") == F.col("_id")) & (F.col("_batch") > F.col("batchId"))
-            newer = newer.join(kept, overtaken, "left_anti")
-        return base.join(newer.select("id"), "id", "left_anti").unionByName(newer)
+        values = [c for c in rows.columns if c != "id"]
+        return latest_per_key(rows.withColumn("_order", order), order="_order", values=values)

@@ -18,7 +18,7 @@ from idlewatch.plans.common import keyed_rows
 from idlewatch.plans.streams import run_sessionizer, run_to_end
 from idlewatch.sources.tables import read_table, stream_table
 from idlewatch.streaming.sessionizer import keyed_state, read_open_sessions, sessionize_stream
-from idlewatch.streaming.sinks import EpochSink, SessionTable, read_epochs
+from idlewatch.streaming.sinks import EpochSink, SessionTable, newest_version, read_epochs, write_epoch
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 4, tzinfo=UTC)
@@ -81,7 +81,7 @@ def test_replay_with_restart_equals_backfill(spark):
     run()
     _write_events(src, "part-2.parquet", second)
     run()
-    streamed = read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG).drop("epoch")
+    streamed = read_epochs(spark, f"{out}/updates", schemas.SESSION_LOG)
     # The state holds one row per session still open: nothing is evaluated twice.
     latest = streamed.groupBy("id").agg(F.max_by("expired", "batchId").alias("expired"))
     still_open = latest.where(~F.col("expired")).count()
@@ -146,7 +146,9 @@ def test_compaction_keeps_the_table(spark):
     ]
     for epoch, rows in enumerate(batches):
         table.upsert_batch(spark.createDataFrame(rows, schemas.SESSION_LOG), epoch)
-    assert table._latest_snapshot()[0] == 2
+    number, folder = newest_version(spark, root)
+    stored = spark.read.parquet(folder)
+    assert number == 1 and _collect(stored.select("id", "epoch")) == [("a", 1), ("a", 3), ("b", 2), ("c", 2)]
     expected = [("a", 4000, 3, False), ("b", 0, 1, True), ("c", 0, 1, False)]
     assert _collect(table.read()) == expected
     table.upsert_batch(spark.createDataFrame(batches[3], schemas.SESSION_LOG), 3)
@@ -208,19 +210,32 @@ def test_text_lines_are_stamped_on_arrival(spark):
 
 
 def test_table_survives_writes_cut_short(spark, tmp_path):
-    """A crash is imitated by removing the marker and a data file from what was written."""
+    """A crash is imitated by removing data files from what was written last."""
     rows = lambda n: spark.createDataFrame([(0, f"k{i}", 0, n, False) for i in range(8)], schemas.SESSION_LOG)
     table = SessionTable(spark, str(tmp_path / "t")).create()
     table.upsert_batch(rows(1), 0)
-    table.compact(0)
-    table.upsert_batch(rows(2).limit(3), 1)
-    for folder in [*tmp_path.glob("t/*/snapshot/*/*"), *tmp_path.glob("t/*/log/*/epoch=1/*")]:
-        (folder / "_SUCCESS").unlink()
-        next(folder.glob("part-*")).unlink()
-    assert sorted(r.numEvents for r in table.read().collect()) == [1] * 8
-    table.upsert_batch(rows(2).limit(3), 1)
-    table.compact(1)
-    assert sorted(r.numEvents for r in table.read().collect()) == [1] * 5 + [2] * 3
+    before = set(tmp_path.rglob("part-*.parquet"))
+    table.upsert_batch(rows(2), 1)
+    for part in sorted(set(tmp_path.rglob("part-*.parquet")) - before)[1:]:
+        part.unlink()
+    table.upsert_batch(rows(2), 1)
+    assert [r.numEvents for r in table.read().collect()] == [2] * 8
+    # A version that was not written to its end is not listed, so nobody reads it.
+    listed = newest_version(spark, str(tmp_path / "t"))
+    rows(3).write.parquet(listed[1].rsplit("/", 1)[0] + "/unfinished")
+    assert [r.numEvents for r in table.read().collect()] == [2] * 8
+    table.compact()
+    assert [r.numEvents for r in table.read().collect()] == [2] * 8
+
+
+def test_a_micro_batch_written_twice_counts_once(spark, tmp_path):
+    """Equal rows of different micro-batches both count, also where no marker files are written."""
+    counts = spark.createDataFrame([(7, 1, 0, 0)], schemas.ACTIVITY)
+    for epoch in (0, 1, 1):
+        write_epoch(counts, str(tmp_path / "log"), epoch)
+    (tmp_path / "log" / "_SUCCESS").unlink(missing_ok=True)
+    assert read_epochs(spark, str(tmp_path / "log"), schemas.ACTIVITY).count() == 2
+    assert read_epochs(spark, str(tmp_path / "missing"), schemas.ACTIVITY).count() == 0
 
 
 def _wait_for(table, wanted, seconds=90):
@@ -298,11 +313,11 @@ def test_an_old_batch_delivered_again_changes_nothing(spark, tmp_path, compacted
     table.upsert_batch(old, 0)
     table.upsert_batch(spark.createDataFrame([(9, "a", 4000, 7, False)], schemas.SESSION_LOG), 1)
     if compacted:
-        table.compact(1)
+        table.compact()
     table.upsert_batch(old, 2)
     expected = [("a", 4000, 7, False), ("b", 0, 1, False)]
     assert _collect(table.read()) == expected
-    table.compact(2)
+    table.compact()
     assert _collect(table.read()) == expected
 
 
