@@ -12,7 +12,9 @@ from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp, log
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +42,38 @@ _ENCODINGS = (
 _CLASSES = {"digits": ("[0-9]", 10), "upper": ("[A-Z]", 26), "lower": ("[a-z]", 26)}
 # The chance that a character of a name or date is of the same class as the one before.
 _STAYS = 0.8
-_NO_SPANS = "array<struct<start:int,end:int,value:string>>"
+# Running totals are built in blocks of this many: Spark copies what was gathered at every step.
+_BLOCK = 256
+_SPAN = "struct<start:int,end:int,value:string>"
+_NO_SPANS = f"array<{_SPAN}>"
+
+
+def _named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of counts from zero on; ``join`` adds two or takes the larger.
+
+    Totals within blocks come first, then the totals of the blocks before.
+    """
+
+    def totals(block: Column) -> Column:
+        return F.aggregate(
+            block, F.array(F.lit(0)), lambda seen, x: F.array_append(seen, join(F.element_at(seen, -1), x))
+        )
+
+    def cut(every: Column) -> Column:
+        last = F.floor(F.size(every) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: totals(F.slice(every, b * _BLOCK + 1, F.lit(_BLOCK))))
+
+    def carry(blocks: Column) -> Column:
+        before = totals(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        added = lambda block, total: F.transform(F.slice(block, 2, _BLOCK), lambda x: join(x, total))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), added))
+
+    return _named(_named(values, cut), carry)
 
 
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
@@ -50,21 +83,41 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     positions, as SQL functions return none.
     """
     regex = F.lit(pattern)
-    parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("before"),
-        F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
-    )
+    columns = [F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match")]
+    if group:
+        columns.append(F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
+
+    def place(parts: Column) -> Column:
+        # The text after the last match has no match beside it.
+        size = lambda p: F.length(p["before"]) + F.coalesce(F.length(p["match"]), F.lit(0))
+        span = lambda p, end: F.struct(
+            (end - F.length(p["match"])).alias("start"), end.alias("end"), p["value" if group else "match"].alias("value")
+        )
+        return F.zip_with(parts, running(F.transform(parts, size), add), span)
+
+    found = F.filter(_named(F.arrays_zip(*columns), place), lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_NO_SPANS))
+
 
-    def append(found: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(part["before"])
-        span = F.struct(
-            start.alias("start"), (start + F.length(part["match"])).alias("end"), part["value"].alias("value")
+def outside(runs: Column, known: Column) -> Column:
+    """The ``runs`` (``start, end, value``, apart from each other) that touch no span of ``known``.
+
+    Both are put in one order: runs by their end, known spans by their start.
+    A run is clear if no span that starts before its end reaches beyond its start.
+    """
+    event = lambda at, reach, run: F.struct(at.alias("at"), reach.alias("reach"), run.alias("run"))
+    events = F.sort_array(
+        F.concat(
+            F.transform(runs, lambda r: event(r["end"], F.lit(0), r)),
+            F.transform(known, lambda k: event(k["start"], k["end"], F.lit(None).cast(_SPAN))),
         )
-        return F.when(part["match"].isNull(), found).otherwise(F.array_append(found, span))
+    )
 
-    none = F.array().cast(_NO_SPANS)
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, append)).otherwise(none)
+    def clear(events: Column) -> Column:
+        reached = running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        return F.zip_with(events, reached, lambda e, reach: F.when(reach <= e["run"]["start"], e["run"]))
+
+    return F.filter(_named(events, clear), lambda r: r.isNotNull())
 
 
 def _normal_tail(z: Column) -> Column:
@@ -198,9 +251,7 @@ def scan_secrets(docs: DataFrame, battery_level: float = 0.001, false_discoverie
     whole = sum(counts.values()) * 1.01
     shares = {name: n / whole for name, n in counts.items()} | {"others": 0.01}
     tested = F.transform(
-        F.filter(
-            "runs", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-        ),
+        outside(F.col("runs"), F.col("known")),
         lambda r: F.struct(
             r["start"].alias("start"),
             r["end"].alias("end"),

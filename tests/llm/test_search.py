@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def test_known_formats(spark, odd_docs, no_docs):
     assert scan_secrets(no_docs).count() == 0
 
 
+def test_long_texts_with_many_matches(spark):
+    """Each made-up line of a long log holds a hexadecimal string, and some an assignment."""
+    draw = random.Random(3)
+    lines = [("token=" if i % 3 == 0 else "id ") + f"{draw.getrandbits(128):032x}" + " /var/log/some/path" for i in range(30_000)]
+    text = "\n".join(lines)
+    started = time.monotonic()
+    spans = scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert time.monotonic() - started < 60
+    assert [tuple(s) for s in spans if s.kind < 3] == known_spans(text)
+
+
 def test_random_strings_are_found_and_ordinary_ones_left(spark):
     draw = random.Random(6)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=n)) for n in [32, 40, 40, 48, 64] * 8]
