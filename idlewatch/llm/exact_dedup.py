@@ -26,9 +26,14 @@ _ENTRY_SCHEMA = "owner int, key long, text string, keep_id long, group_size long
 _LEVEL_BITS = 8
 
 
-def grow_directory(sizes: DataFrame, bucket_bytes: int, max_depth: int = 32) -> list[tuple[int, int]]:
+def grow_directory(
+    sizes: DataFrame, bucket_bytes: int, max_depth: int = 32, max_buckets: int = 40_000
+) -> list[tuple[int, int]]:
     """Buckets as ``(depth, prefix)`` in key order, each of about ``bucket_bytes`` at most.
 
+    Over ``max_buckets`` times half of that, buckets grow with the table instead of
+    their number, so the directory stays small whatever the table's size.
+
     ``sizes`` has ``slot`` (the hash as a 32-bit number counted from the
     smallest) and ``bytes``. Only overfull buckets are counted again at a
     finer depth. A single hash with more text than that keeps its own bucket.
@@ -41,6 +46,8 @@ def grow_directory(sizes: DataFrame, bucket_bytes: int, max_depth: int = 32) ->
         parent = F.shiftright("slot", 32 - depth)
         rows = sizes.where(parent.isin(overfull)) if depth else sizes
         counted = dict(rows.groupBy(prefix.alias("p")).agg(F.sum("bytes")).collect())
+        if not depth:
+            bucket_bytes = max(bucket_bytes, 2 * sum(counted.values()) // max_buckets)
         pending = [(depth, p) for p in overfull]
         overfull = []
         while pending:

@@ -47,6 +47,8 @@ def test_directory_covers_all_keys_once(spark):
     assert all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
     slots = [r.slot for r in sizes.collect()]
     assert max(100 * sum(a <= s < b for s in slots) for a, b in ends) <= 5000
+    # Where buckets would be too many they get larger instead.
+    assert len(buckets) > 64 >= len(grow_directory(sizes, 5000, max_buckets=64)) > 16
 
 
 def plain_fingerprint(text: str) -> int:
