@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -162,8 +163,7 @@ def search_nearest(
     is_query: Column,
     k: int = 5,
     sample: int = 16_384,
-    rows_per_part: int = 1024,
-    max_parts: int = 64,
+    parts: int | None = None,
     block: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest rows of every row of ``vectors`` that ``is_query`` selects.
@@ -175,8 +175,9 @@ def search_nearest(
     zero, or hold a null or non-finite component take no part, nor do those of
     another length than most of the sample. An empty table gives an empty result.
 
-    The router is fitted on at most ``sample`` vectors, chosen by the hash of their
-    id. Parts of more than ``block`` rows or queries are searched block by block.
+    There are ``parts`` parts, a power of two. By default their number grows with the
+    square root of the table, from 2 at 256 rows to 64 at 262,144 and more. The router
+    is fitted on at most ``sample`` vectors, chosen by the hash of their id. Parts of more than ``block`` rows or queries are searched block by block.
     """
     usable = vectors.where(_usable("vector") & F.col("vec_id").isNotNull())
     usable = usable.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("asks"))
@@ -184,8 +185,9 @@ def search_nearest(
     lengths = [len(row.vector) for row in drawn]
     width = max(set(lengths), key=lambda n: (lengths.count(n), n)) if lengths else 0
     points = np.array([row.vector for row in drawn if len(row.vector) == width])
-    parts = min(max_parts, 1 << (max(1, len(points) // rows_per_part).bit_length() - 1))
-    router = fit_router(points, parts) if parts > 1 else None
+    if parts is None:
+        parts = 1 << (min(64, max(1, isqrt(vectors.count()) // 8)).bit_length() - 1)
+    router = fit_router(points, parts) if 1 < parts <= len(points) // 32 else None
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,8 +10,10 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+from idlewatch.llm import vector_search
 from idlewatch.llm.secret_scan import KINDS, scan_secrets
 from idlewatch.llm.vector_search import search_nearest
+from tests.conftest import data_dir
 from tests.llm.conftest import prose
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -105,7 +107,7 @@ def test_exact_with_one_part_and_odd_vectors(spark):
     rows |= {i: rows[7] for i in range(400, 700)}
     odd = [(1000, None), (1050, [0.0] * 8), (1100, [None] * 8), (1150, [float("nan")] * 8), (1200, [float("inf")] * 8), (1250, [1.0]), (None, [1.0] * 8)]
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()] + odd, "vec_id long, vector array<double>")
-    found = search_nearest(frame.withColumn("part", F.lit("x")), F.col("vec_id") % 50 == 0, block=150).orderBy("query_id", "rank").collect()
+    found = search_nearest(frame.withColumn("part", F.lit("x")), F.col("vec_id") % 50 == 0, parts=1, block=150).orderBy("query_id", "rank").collect()
     want = plain_nearest(rows, 5)
     assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in sorted(want) for i, _ in want[q]]
     assert np.allclose([r.score for r in found], [s for q in sorted(want) for _, s in want[q]], atol=1e-14)
@@ -129,6 +131,20 @@ def test_recall_over_learned_parts(spark):
     centres = draw.randn(40, 16)
     rows = {i: centres[i % 40] + 0.5 * draw.randn(16) for i in range(6000)}
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, vector array<double>")
-    found = {(r.query_id, r.vec_id) for r in search_nearest(frame, F.col("vec_id") % 50 == 0, rows_per_part=500).collect()}
+    found = {(r.query_id, r.vec_id) for r in search_nearest(frame, F.col("vec_id") % 50 == 0, parts=8).collect()}
     want = {(q, i) for q, near in plain_nearest(rows, 5).items() for i, _ in near}
     assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
+
+
+def test_small_and_larger_tables_have_several_parts(spark, monkeypatch):
+    fitted = []
+    fit = vector_search.fit_router
+    monkeypatch.setattr(vector_search, "fit_router", lambda points, parts: fitted.append(parts) or fit(points, parts))
+    whole = spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet").selectExpr("vec_id", "embedding AS vector")
+    for frame in (whole.where("vec_id < 600"), whole):
+        found = {(r.query_id, r.vec_id) for r in search_nearest(frame, F.col("vec_id") % 50 == 0).collect()}
+        rows = {r.vec_id: np.array(r.vector, dtype=float) for r in frame.collect() if r.vector and None not in r.vector}
+        rows = {i: v for i, v in rows.items() if np.isfinite(v).all() and v.any()}
+        want = {(q, i) for q, near in plain_nearest(rows, 5).items() for i, _ in near}
+        assert len(found & want) >= 0.9 * len(want)
+    assert 1 < fitted[0] < fitted[1]
