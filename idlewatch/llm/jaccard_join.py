@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatch.llm.components import connected_components, spanning_links
@@ -35,7 +35,7 @@ _ALL_ORDERS = (1 << ORDERS) - 1
 # What a cluster may hold before it is cut, and how many tokens are compared at a time.
 _SETS_AT_ONCE, _SHINGLES_AT_ONCE, _COLUMNS = 1024, 1 << 19, 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_PRINTS = "doc_id long, n_shingles long, set_id long, block int, counts binary"
+_PRINTS = "doc_id long, n_shingles long, set_id long, parity array<long>, block int, counts binary"
 
 
 def _mix(values: np.ndarray, seed: int) -> np.ndarray:
@@ -72,20 +72,45 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits of which no more differ between two sets than tokens do, a power of two near the size of the set.
+
+    Each says whether an odd number of tokens falls on it.
+    """
+    bits = max(64, 1 << len(shingles).bit_length())
+    places = (shingles >> np.uint64(32)).astype(np.int64) & (bits - 1)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).view(np.int64)
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """How many parity bits differ; the longer column is folded first, and 0 stands for sizes further apart."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def fitted(bits: str, other: str) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        folded = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), xor)
+        return F.when(F.size(bits) == 2 * F.size(other), folded).otherwise(F.col(bits))
+
+    differing = F.zip_with(fitted(a, b), fitted(b, a), lambda x, y: F.bit_count(xor(x, y)))
+    return F.coalesce(F.aggregate(differing, F.lit(0), lambda total, bits: total + bits), F.lit(0))
+
+
 def _set_prints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Size and id of every row's set, and how often the tokens of each cell occur."""
+    """Size, id and parity bits of every row's set, and how often the tokens of each cell occur."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("block", pa.int32()), ("counts", pa.binary())])
+        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "parity": pa.list_(pa.int64()), "block": pa.int32(), "counts": pa.binary()}
+        schema = pa.schema(list(kinds.items()))
         cells = np.zeros(_CELLS, dtype="<u4")
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, parity = [], [], []
             for shingles in shingle_sets(as_text(batch.column("text")), shingle_words):
                 np.add.at(cells, (shingles % _CELLS).astype(np.int64), 1)
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles))
+                parity.append(_parity(shingles))
             none = pa.nulls(len(ids))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(parity, kinds["parity"])]
             yield pa.RecordBatch.from_arrays([*columns, none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
         if cells.any():
             blocks = [{"block": i, "counts": part.tobytes()} for i, part in enumerate(cells.reshape(-1, _BLOCK))]
@@ -160,7 +185,7 @@ def _clusters(met: DataFrame) -> DataFrame:
 
 
 def _pairs_between(met: DataFrame, clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different clusters that meet under every order and are similar in size."""
+    """Pairs ``a, b`` of different clusters that meet under every order and may be similar by size and parity."""
     token = Window.partitionBy("token")
     placed = met.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
     placed = placed.withColumns({"usual": F.min_by("cluster", "set_id").over(token), "low": F.min("cluster").over(token), "high": F.max("cluster").over(token)})
@@ -172,9 +197,12 @@ def _pairs_between(met: DataFrame, clusters: DataFrame, sets: DataFrame, percent
     both = left.join(right, apart & (common > 0))
     ends = [f("l.set_id", "r.set_id").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
     pairs = _under_all_orders(both.select(*ends, common.alias("orders"))).select("a", "b")
-    sized = lambda side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
+    sized = lambda side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
     pairs = pairs.join(sized("a"), "a").join(sized("b"), "b")
-    return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    differing = _differing_bits("parity_a", "parity_b")
+    # Two sets with d different tokens have (n_a + n_b - d) / 2 in common.
+    return pairs.where((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * differing).select("a", "b")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -203,7 +231,9 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
 def _links_of_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    whole = _whole_sets(docs, asked.select("set_id", "least_id", F.array(F.lit(0).cast("long")).alias("cells")), shingle_words)
+    asked = asked.select("set_id", "least_id", F.array(F.lit(0).cast("long")).alias("cells"))
+    # Few sets are asked for as a rule; once stored, Spark knows how many and need not shuffle all texts for them.
+    whole = _whole_sets(docs, materialize(asked, "jaccard_asked"), shingle_words)
     whole = materialize(whole, "jaccard_sets")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,8 +311,8 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     Sets and shingles are told apart by 64-bit hashes.
     """
     prints = materialize(_set_prints(docs, shingle_words), "jaccard_prints")
-    rows = prints.where("block IS NULL").select("doc_id", "n_shingles", "set_id")
-    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
+    rows = prints.where("block IS NULL").select("doc_id", "n_shingles", "set_id", "parity")
+    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
     sets = materialize(sets, "jaccard_distinct")
 
     token = Window.partitionBy("token")
@@ -296,7 +326,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     links = links.unionByName(_links_of_pairs(pairs, docs, sets, shingle_words, percent))
 
     found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
-    grouped = sets.join(found, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
+    grouped = sets.drop("parity").join(found, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     grouped = materialize(grouped, "jaccard_groups")
     least = grouped.groupBy("group_id").agg(F.min("least_id").alias("component_id"))
     answers = grouped.join(least, "group_id").select("set_id", "component_id")
