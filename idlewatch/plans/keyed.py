@@ -32,6 +32,7 @@ BATCH_KEY_SUMMARY_SQL = (
 )
 SESSION_CHANGELOG_SQL = sql.changelog_sql(sql.KEYED_CLOCKED, LIVE.batches)
 EVENT_SESSION_TABLE_SQL = sql.table_sql(sql.KEYED_CLOCKED, LIVE.batches)
+STREAM_UNIQUE_SESSIONS_SQL = sql.table_sql(sql.KEYED_UNIQUE, LIVE.batches)
 TIMEOUT_SESSIONS_SQL = sql.history_sql(sql.KEYED_CLOCKED, LIVE.batches)
 KEY_SESSION_STATS_SQL = sql.stats_sql(sql.KEYED_CLOCKED, LIVE.batches)
 EVENT_SESSION_ACTIVITY_SQL = sql.activity_sql(sql.KEYED_CLOCKED, LIVE.batches)

@@ -32,6 +32,12 @@ KEYED_CLOCKED = (
     "AND arrival IS NOT NULL"
 )
 
+# The same, each event once, by its first delivery: e(id, ms, b).
+KEYED_UNIQUE = (
+    f"{KEYED_CLOCKED} QUALIFY row_number() OVER "
+    '(PARTITION BY event_id ORDER BY arrival, "timestamp", sessionId) = 1'
+)
+
 # Keyed events by event time only: e(id, ms).
 KEYED = (
     f'SELECT sessionId AS id, {ms("timestamp")} AS ms FROM key_events '

@@ -41,6 +41,7 @@ from idlewatch.plans.common import (
 )
 from idlewatch.runtime import fresh_dir, materialize, table_path
 from idlewatch.sources.tables import SHARED_EVENTS, read_table, stream_lines, stream_table
+from idlewatch.streaming.deliveries import first_deliveries
 from idlewatch.streaming.gaps import gap_session_stream
 from idlewatch.streaming.sessionizer import WATERMARK_MS, keyed_state, read_open_sessions, sessionize_stream
 from idlewatch.streaming.sinks import (
@@ -162,6 +163,20 @@ def stream_session_table(
     return _updates_to_table(spark, events, LIVE, root, reset)
 
 
+def stream_unique_sessions(
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    file_glob: str = "key_events*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The session table of a source that delivers some events repeatedly: each ``event_id`` counts once."""
+    root = table or fresh_dir(spark, "unique_session_table")
+    raw = stream_table(spark, folder, schemas.KEY_EVENTS, file_glob, max_files_per_trigger)
+    events = keyed_rows(first_deliveries(raw), True, LIVE.batch_ms)
+    return _updates_to_table(spark, events, LIVE, root, reset=False)
+
+
 def stream_closed_sessions(
     spark: SparkSession,
     folder: str,

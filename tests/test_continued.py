@@ -89,6 +89,27 @@ def test_streamed_activity_survives_restarts(spark, tmp_path):
         assert _rows(got) == _rows(keyed.event_session_activity(spark, str(tmp_path)).drop("open"))
 
 
+def test_repeated_deliveries_count_once(spark, tmp_path):
+    """Copies come soon, much later or with other values, before and after a restart. All made up."""
+    draw = random.Random(9)
+    rows = _events(4, 400)
+    complete = [r for r in rows if None not in r]
+    for number, _, event, arrival in draw.sample(complete, 200):
+        late = arrival + dt.timedelta(seconds=draw.choice([0, 0, 3, 200, 4000]))
+        rows.append((number, draw.choice(["hot", "a", "again"]), event - dt.timedelta(seconds=draw.randint(0, 1)), late))
+    first = {}
+    for row in sorted((r for r in rows if None not in r), key=lambda r: (r[3], r[2], r[1])):
+        first.setdefault(row[0], row)
+    _write(spark, list(first.values()), tmp_path / "key_events.parquet")
+
+    half = START + dt.timedelta(minutes=50)
+    landing, table = tmp_path / "landing", str(tmp_path / "table")
+    for part in ([r for r in rows if r[3] and r[3] < half], [r for r in rows if not r[3] or r[3] >= half]):
+        _write(spark, part, landing, "append")
+        got = streams.stream_unique_sessions(spark, str(landing), table, file_glob="*.parquet")
+    assert _rows(got) == _rows(keyed.event_session_table(spark, str(tmp_path)))
+
+
 def test_daily_runs_need_no_earlier_events(spark, tmp_path):
     rows = _events(4)
     midnight = dt.datetime(2024, 3, 5, tzinfo=UTC)
