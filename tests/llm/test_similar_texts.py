@@ -4,11 +4,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from idlewatch.llm import jobs
-from idlewatch.llm.jaccard_join import shingle_sets, similar_texts
+from idlewatch.llm.jaccard_join import _differing_bits, _parity, shingle_sets, similar_texts
 from tests.conftest import data_dir
 from tests.llm.conftest import SCHEMA, clash, prose
 
@@ -80,3 +81,20 @@ def test_job_covers_a_whole_table(spark):
     rows = [tuple(r) for r in jobs.read_documents(spark, folder).select("doc_id", "text").collect()]
     got = sorted((tuple(r) for r in jobs.similar_text_groups(spark, folder).collect()), key=str)
     assert got == plain_groups(rows, 4, 85)
+
+
+def test_no_more_parity_bits_differ_than_tokens(spark):
+    """Sets of 1 to 600 tokens against ones that lack some of them and have others, so bits are often folded."""
+    draw = np.random.default_rng(8)
+    rows, apart = [], []
+    for size in range(1, 600, 3):
+        tokens = np.unique(draw.integers(0, 1 << 63, size + 90, dtype=np.uint64) * np.uint64(2))
+        low, high = draw.integers(0, 1 + size // 8), draw.integers(0, 90)
+        left, right = tokens[:size], tokens[low : size + high]
+        rows.append((len(rows), _parity(left).tolist(), _parity(right).tolist()))
+        apart.append(len(np.setxor1d(left, right)))
+    pairs = spark.createDataFrame(rows, "i int, a array<long>, b array<long>")
+    got = [r[0] for r in pairs.orderBy("i").select(_differing_bits("a", "b")).collect()]
+    assert all(bits <= tokens and (tokens - bits) % 2 == 0 for bits, tokens in zip(got, apart) if bits)
+    assert sum(got) > sum(apart) / 2
+    assert sum(len(a) != len(b) for _, a, b in rows) > 10
