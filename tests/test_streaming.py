@@ -335,3 +335,19 @@ def test_streamed_gap_sessions_merge_before_the_shuffle(spark, tmp_path, monkeyp
     streams.stream_gap_sessions(spark, str(tmp_path), str(tmp_path / "out"))
     shuffle = plans[0].index("Exchange hashpartitioning")
     assert "MergingSessions" in plans[0][shuffle:]
+
+
+def test_keys_share_state_rows_and_a_micro_batch_stores_one_row_per_key(spark, tmp_path):
+    from idlewatch.plans.streams import stream_session_table
+    from idlewatch.streaming.sessionizer import KEY_GROUPS
+
+    keys = 3 * KEY_GROUPS
+    at = [T0 + dt.timedelta(seconds=s) for s in (0, 20, 40)]
+    _write_events(tmp_path, "key_events.parquet", [(i, f"k{i % keys}", at[i // keys], at[i // keys]) for i in range(3 * keys)])
+    table = stream_session_table(spark, str(tmp_path), str(tmp_path / "table"))
+    assert {tuple(r)[1:] for r in table.collect()} == {(40_000, 3, False)} and table.count() == keys
+    assert spark.read.parquet(newest_version(spark, str(tmp_path / "table"))[1]).count() == keys
+    with keyed_state(spark):
+        checkpoint = SessionTable(spark, str(tmp_path / "table")).checkpoint
+        assert read_open_sessions(spark, checkpoint).count() == keys
+        assert spark.read.format("statestore").option("stateVarName", "sessions").load(checkpoint).count() <= KEY_GROUPS
