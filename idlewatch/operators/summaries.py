@@ -44,6 +44,16 @@ def batch_summaries(
     )
 
 
+def merged_summaries(partial: DataFrame) -> DataFrame:
+    """:func:`batch_summaries` from partial ones, ``id, batchId, n, lo, hi``.
+
+    They are dealt out by key alone, so windows over a key need no second shuffle.
+    """
+    return partial.repartition("id").groupBy("batchId", "id").agg(
+        F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+
+
 def batch_key_summary(summaries: DataFrame) -> DataFrame:
     """Shape :func:`batch_summaries` as ``batchId, id, numEvents, minMs, maxMs``."""
     return summaries.select(

@@ -169,3 +169,15 @@ def test_valid_lines_and_quarantine_hold_every_row_once(spark):
     together = valid.withColumnRenamed("line", "value").select(*raw.columns).unionByName(bad)
     assert together.exceptAll(raw).count() == 0
     assert raw.exceptAll(together).count() == 0
+
+
+def test_document_word_sessions_shuffle_words_once(spark, tmp_path, monkeypatch):
+    from idlewatch.plans import documents
+
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(["a b a", "b\n c", "a"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    plans = []
+    monkeypatch.setattr(documents, "write_table", lambda spark, df, name: plans.append(df) or df)
+    table = documents.document_word_sessions(spark, str(tmp_path))
+    assert plans[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in table.collect()) == [("", 0, 1, False), ("a", 2000, 3, False), ("b", 1000, 2, False), ("c", 0, 1, False)]
