@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +21,19 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     """
     order = ["arrival", "timestamp", "sessionId"]
 
-    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(order).drop_duplicates("event_id")
-
-    def choose(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [earliest(chunk) for chunk in chunks]
-        if parts:
-            yield earliest(pd.concat(parts))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        repeated = pd.Series(rows["event_id"].to_numpy()).duplicated(keep=False).to_numpy()
+        yield from rows.filter(pa.array(~repeated)).to_batches()
+        copies = rows.filter(pa.array(repeated)).to_pandas()
+        earliest = copies.sort_values(order).drop_duplicates("event_id")
+        yield pa.RecordBatch.from_pandas(earliest, rows.schema, preserve_index=False)
 
     micros = [F.unix_micros(c).alias(c) for c in ("timestamp", "arrival")]
     rows = raw.dropna(subset=order).select("event_id", "sessionId", *micros).repartition("event_id")
-    chosen = rows.mapInPandas(choose, "event_id long, sessionId string, timestamp long, arrival long")
+    chosen = rows.mapInArrow(choose, "event_id long, sessionId string, timestamp long, arrival long")
     times = {c: F.timestamp_micros(c) for c in ("timestamp", "arrival")}
     return chosen.dropDuplicates(["event_id"]).withColumns(times)
