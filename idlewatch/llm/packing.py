@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,6 +50,25 @@ def _core(word: str) -> tuple[str, str]:
     return (core.lower(), tail) if _PLAIN(core) else (word, "")
 
 
+def _encode_words(words: set[str], tokenizer: Tokenizer, cache: dict[str, bytes]) -> None:
+    """Add the ids of ``words`` to ``cache``. Words that differ in case or a final mark share the work."""
+    split = {w: _core(w) for w in words}
+    tokenize, others = tokenizer.model.tokenize, []
+    for word in {".", ",", *(core for core, _ in split.values())}:
+        if word in cache:
+            continue
+        if not _PLAIN(word):
+            others.append(word)
+            continue
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = [t.id for t in tokenize(letters)]
+        cache[word] = struct.pack(f"<{len(ids)}I", *ids)
+    for word, coded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        cache[word] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+    for word, (core, tail) in split.items():
+        cache[word] = cache[core] + cache[tail] if tail else cache[core]
+
+
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` in a row, and how many each text has.
 
@@ -57,20 +77,13 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, bytes])
     distinct word is encoded once.
     """
     words = split_words(texts)
-    split = [_core(w) for w in words.distinct]
-    missing = {core for core, _ in split if core not in cache}
-    if len(cache) + len(missing) > _CACHED_WORDS:
-        cache.clear()
-        missing = {core for core, _ in split}
-    missing |= {".", ","} - cache.keys()
-    plain = [w for w in missing if _PLAIN(w)]
-    for word in plain:
-        letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        cache[word] = np.array([t.id for t in tokenizer.model.tokenize(letters)], dtype="<u4").tobytes()
-    others = list(missing.difference(plain))
-    for word, coded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-        cache[word] = np.array(coded.ids, dtype="<u4").tobytes()
-    known = [cache[core] + cache[tail] if tail else cache[core] for core, tail in split]
+    known = [*map(cache.get, words.distinct)]
+    missing = {w for w, ids in zip(words.distinct, known) if ids is None}
+    if missing:
+        if len(cache) + len(missing) > _CACHED_WORDS:
+            cache.clear()
+        _encode_words(missing, tokenizer, cache)
+        known = [cache[w] if ids is None else ids for w, ids in zip(words.distinct, known)]
     lengths = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
     table = np.frombuffer(b"".join(known), dtype="<u4")
     firsts = np.cumsum(lengths) - lengths

@@ -6,12 +6,13 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from idlewatch.llm.mixing import mix_sources, mixed_documents, source_targets
-from idlewatch.llm.packing import pack_documents, pack_lengths
+from idlewatch.llm.packing import encode_texts, pack_documents, pack_lengths
 from idlewatch.llm.sharding import shard_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -112,6 +113,14 @@ def test_packing_round_trip(spark, odd_docs, no_docs):
     assert pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+def test_known_words_need_no_tokenizer():
+    texts = pa.array(["One word, two words. one", "", "two Words."])
+    cache = {}
+    ids, counts = encode_texts(texts, Tokenizer.from_file(TOKENIZER), cache)
+    again, counts_again = encode_texts(texts, None, cache)
+    assert len(ids) and ids.tolist() == again.tolist() and counts.tolist() == counts_again.tolist()
+
+
 def test_packing_balances_cost():
     lengths = np.random.RandomState(2).randint(1, 300, size=2000)
     cost = defaultdict(float)
