@@ -238,6 +238,23 @@ def test_a_micro_batch_written_twice_counts_once(spark, tmp_path):
     assert read_epochs(spark, str(tmp_path / "missing"), schemas.ACTIVITY).count() == 0
 
 
+def test_micro_batches_written_once_are_read_without_a_shuffle(spark, tmp_path):
+    counts = spark.createDataFrame([(7, 1, 0, 0), (8, 1, 0, 0)], schemas.ACTIVITY)
+    for epoch in (0, 1):
+        write_epoch(counts, str(tmp_path / "log"), epoch)
+    stored = read_epochs(spark, str(tmp_path / "log"), schemas.ACTIVITY)
+    assert stored.count() == 4
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streams_do_not_measure_arrow_batches_after_every_row(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+    with keyed_state(spark):
+        assert int(spark.conf.get(limit)) == 2**31 - 1
+    assert spark.conf.get(limit, None) == before
+
+
 def _wait_for(table, wanted, seconds=90):
     """Poll a streamed table until ``wanted`` holds for its rows by id."""
     end = time.monotonic() + seconds
