@@ -54,7 +54,6 @@ def document_word_totals(spark: SparkSession, folder: str) -> DataFrame:
 def document_word_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-word session table with 10 s batches and a 180 s timeout, written as a table."""
     partial = precombine(document_occurrences(spark, folder, LIVE.batch_ms))
-    partial = partial.select(F.inline(F.arrays_zip("id", "batchId", "n", "lo", "hi")))
     sums = summaries.merged_summaries(partial)
     table = timeouts.session_table(sums, LIVE.batches, document_clock(spark, folder))
     return write_table(spark, table, "document_word_sessions")

@@ -368,3 +368,23 @@ def test_keys_share_state_rows_and_a_micro_batch_stores_one_row_per_key(spark, t
         checkpoint = SessionTable(spark, str(tmp_path / "table")).checkpoint
         assert read_open_sessions(spark, checkpoint).count() == keys
         assert spark.read.format("statestore").option("stateVarName", "sessions").load(checkpoint).count() <= KEY_GROUPS
+
+
+def test_parts_of_a_key_group_hold_each_text_once(spark):
+    from idlewatch.streaming.sessionizer import group_parts
+
+    events = spark.range(0, 6000, 1, 2).select(
+        F.concat(F.lit("key "), F.col("id") % 700).alias("id"),
+        F.col("id").alias("ms"),
+        F.expr("id div 1000 - 3").alias("batchId"),
+    )
+    sums = {}
+    for row in group_parts(events).collect():
+        part = pa.ipc.open_stream(row.part).read_all().combine_chunks()
+        texts = part["id"].chunk(0).dictionary.to_pylist()
+        assert len(set(texts)) == len(texts) == len(set(part["id"].to_pylist()))
+        assert row.newest == max(part["batchId"].to_pylist())
+        for key, batch, n, lo, hi in zip(*(part[c].to_pylist() for c in part.column_names)):
+            n0, lo0, hi0 = sums.get((batch, key), (0, lo, hi))
+            sums[batch, key] = n0 + n, min(lo0, lo), max(hi0, hi)
+    assert sorted((*k, *v) for k, v in sums.items()) == _collect(summaries.batch_summaries(events))
