@@ -370,6 +370,23 @@ def test_keys_share_state_rows_and_a_micro_batch_stores_one_row_per_key(spark, t
         assert spark.read.format("statestore").option("stateVarName", "sessions").load(checkpoint).count() <= KEY_GROUPS
 
 
+def test_a_stream_has_few_state_parts_however_many_a_shuffle_has(spark, tmp_path):
+    from idlewatch.plans.streams import stream_session_updates
+    from idlewatch.streaming.sessionizer import STATE_PARTS
+
+    shuffle = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffle)
+    most = max(STATE_PARTS, 3 * spark.sparkContext.defaultParallelism)
+    _write_events(tmp_path, "key_events.parquet", [(i, f"k{i}", T0, T0) for i in range(500)])
+    spark.conf.set(shuffle, str(most + 20))
+    try:
+        assert stream_session_updates(spark, str(tmp_path), str(tmp_path / "out")).count() == 500
+        assert spark.conf.get(shuffle) == str(most + 20)
+    finally:
+        spark.conf.set(shuffle, before)
+    assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == most
+
+
 def test_parts_of_a_key_group_hold_each_text_once(spark):
     from idlewatch.streaming.sessionizer import group_parts
 
